@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from postlens.session import checkpoint_root
 
 
-def dense_number(df: DataFrame, order: str, id_col: str, start: int = 1) -> DataFrame:
+def dense_number(df: DataFrame, order: str | list[str], id_col: str, start: int = 1) -> DataFrame:
     """Add ``id_col`` numbering rows ``start, start + 1, ...`` by ascending ``order``.
 
-    ``order`` must be unique and non-NULL.
+    ``order`` (one column or several) must be unique and non-NULL.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    ranged = df.repartitionByRange(F.col(order)).sortWithinPartitions(order).checkpoint(eager=True)
+    cols = [order] if isinstance(order, str) else list(order)
+    ranged = (df.repartitionByRange(*[F.col(c) for c in cols]).sortWithinPartitions(*cols)
+              .checkpoint(eager=True))
     positioned = ranged.withColumn("_pid", F.spark_partition_id())
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
