@@ -42,9 +42,15 @@ class PostRun:
         log.info("fill values: %s", values)
         return values
 
+    @cached_property
+    def clean_plan(self) -> DataFrame:
+        """Clean posts as a plan, for jobs that read them once."""
+        return cleaning.clean_posts(self.typed, self.fill)
+
     @cached_property
     def clean(self) -> DataFrame:
-        return materialize(cleaning.clean_posts(self.typed, self.fill))
+        """Clean posts, checkpointed for jobs that read them several times."""
+        return materialize(self.clean_plan)
 
     @cached_property
     def kpi(self) -> DataFrame:
@@ -185,19 +191,19 @@ def duplicate_post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """likes + comments + shares + saves per clean post."""
-    clean = _run(spark, tables_dir).clean
+    clean = _run(spark, tables_dir).clean_plan
     return kpis.with_total_engagement(clean).select(ORDER, "post_id", "total_engagement")
 
 
 def post_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month text and year, month, day of each clean post."""
-    clean = _run(spark, tables_dir).clean
+    clean = _run(spark, tables_dir).clean_plan
     return kpis.with_date_parts(clean).select(ORDER, "upload_date", "year_month", "year",
                                                "month", "day")
 
 
 def _monthly(run: PostRun) -> DataFrame:
-    posts = kpis.with_date_parts(kpis.with_total_engagement(run.clean))
+    posts = kpis.with_date_parts(kpis.with_total_engagement(run.clean_plan))
     return kpis.monthly_engagement(posts)
 
 
@@ -222,7 +228,7 @@ def high_engagement_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avg_engagement_by_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and mean total engagement per media type."""
-    posts = kpis.with_total_engagement(_run(spark, tables_dir).clean)
+    posts = kpis.with_total_engagement(_run(spark, tables_dir).clean_plan)
     return kpis.mean_by(posts).select("media_type", "posts", "avg_engagement_by_media")
 
 

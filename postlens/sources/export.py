@@ -13,9 +13,23 @@ EXPORT_TEXT_SCHEMA = f"{ORDER} bigint, " + ", ".join(
     f"{c} string" for c in EXPORT_COLUMNS if c != ORDER)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large export already splits into many file partitions and is returned as
+    it is; a small one stored as a single row group would otherwise run every
+    scan-side step (typing, parsing, map-side aggregation) in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the export with its declared text schema, values exactly as stored."""
-    return spark.read.schema(EXPORT_TEXT_SCHEMA).parquet(path).select(*EXPORT_COLUMNS)
+    return spread_small_scan(spark.read.schema(EXPORT_TEXT_SCHEMA).parquet(path)
+                             .select(*EXPORT_COLUMNS))
 
 
 def type_export(raw: DataFrame) -> DataFrame:
