@@ -302,9 +302,11 @@ def stale_fact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored facts whose counts differ from the newly cleaned export."""
     clean = _run(spark, tables_dir).clean
     fact = _snapshot(spark, tables_dir, POST_FACT.name)
+    total = F.col("likes") + F.col("comments") + F.col("shares") + F.col("saves")
     new = clean.select(F.col("post_id").alias("PostID"),
                        *[F.round(F.col(c), 0).cast("bigint").alias(f"_n_{c}")
-                         for c, _ in _STALE_COUNTS])
+                         for c, _ in _STALE_COUNTS],
+                       F.round(total, 0).cast("bigint").alias("_new_total"))
     joined = fact.join(new, "PostID", "inner")
     diffs = [(c, ~F.col(stored).cast("bigint").eqNullSafe(F.col(f"_n_{c}")))
              for c, stored in _STALE_COUNTS]
@@ -312,7 +314,7 @@ def stale_fact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     any_diff = F.lit(False)
     for _, d in diffs:
         any_diff = any_diff | d
-    new_total = F.col("_n_likes") + F.col("_n_comments") + F.col("_n_shares") + F.col("_n_saves")
+    new_total = F.col("_new_total")
     return (joined.where(any_diff)
             .select("PostID", F.col("TotalEngagement").alias("stored_total"),
                     new_total.alias("new_total"), changed.alias("changed_columns")))

@@ -22,17 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
 
 from postlens.functions import parse_timestamp, total_engagement, year_month
-from postlens.schema import ENGAGEMENT_PARTS, ORDER
+from postlens.schema import CATEGORY_COLUMNS, ENGAGEMENT_PARTS, NUMERIC_COLUMNS, ORDER
 from postlens.sources.export import EXPORT_TEXT_SCHEMA, type_export
 
-DEDUPED_SCHEMA = StructType.fromDDL(
-    "line_no bigint, post_id string, upload_date timestamp_ntz, media_type string, "
-    "traffic_source string, content_category string, likes double, comments double, "
-    "shares double, saves double, reach double, impressions double, followers_gained double, "
-    "caption_length double, hashtags_count double, engagement_rate double")
+DEDUPED_SCHEMA = StructType(
+    [StructField(ORDER, LongType()), StructField("post_id", StringType()),
+     StructField("upload_date", TimestampNTZType())]
+    + [StructField(c, StringType()) for c in CATEGORY_COLUMNS]
+    + [StructField(c, DoubleType()) for c in NUMERIC_COLUMNS])
+_STATE_SCHEMA = StructType([StructField("emitted", BooleanType())])
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -66,7 +68,7 @@ def dedupe_stream(spark: SparkSession, source_dir: str, sink_dir: str,
              .where(F.col("upload_date").isNotNull())
              .select(*DEDUPED_SCHEMA.fieldNames()))
     firsts = valid.groupBy("post_id").applyInPandasWithState(
-        _first_line_function(), DEDUPED_SCHEMA, StructType.fromDDL("emitted boolean"), "append",
+        _first_line_function(), DEDUPED_SCHEMA, _STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     writer = (firsts.writeStream.format("parquet").option("path", sink_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
