@@ -276,3 +276,143 @@ WAREHOUSE_MONTHLY_REPORT_SQL = (
     "avg(CAST(f.EngagementRate AS DOUBLE)) AS avg_engagement_rate FROM loaded_post_fact f "
     "LEFT JOIN loaded_time_dim t USING (UploadDate) LEFT JOIN loaded_media_dim m USING (MediaID) "
     "GROUP BY 1, 2, 3")
+
+
+def _profile(stage: str, source: str, cols: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{stage}' AS stage, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) "
+        f"AS nulls, count(*) AS rows FROM {source}" for c in cols)
+
+
+_ALL = ["post_id", "upload_date"] + _CATS + _NUMS
+
+NULL_PROFILE_SQL = (_CLEAN_CTES + " " + _profile("raw", "typed", _ALL) + " UNION ALL "
+                    + _profile("clean", "clean", _ALL))
+
+CLEANING_AUDIT_SQL = (
+    _CLEAN_CTES + ", valid AS (SELECT count(*) AS n FROM dated WHERE upload_date IS NOT NULL) "
+    "SELECT 'input_rows' AS measure, NULL::VARCHAR AS value, (SELECT count(*) FROM typed)::DOUBLE AS number "
+    "UNION ALL SELECT 'input_columns', NULL, 15 "
+    "UNION ALL SELECT 'dropped_invalid_date', NULL, (SELECT count(*) FROM typed) - (SELECT n FROM valid) "
+    "UNION ALL SELECT 'removed_duplicates', NULL, (SELECT n FROM valid) - (SELECT count(*) FROM clean) "
+    "UNION ALL SELECT 'clean_rows', NULL, (SELECT count(*) FROM clean) "
+    + " ".join(f"UNION ALL SELECT 'fill_{c}', (SELECT f_{c} FROM fills), NULL" for c in _CATS) + " "
+    + " ".join(f"UNION ALL SELECT 'fill_{c}', NULL, (SELECT f_{c} FROM fills)" for c in _NUMS))
+
+_RAW_COLS = ["post_id", "upload_date"] + _CATS + _NUMS
+
+QUARANTINE_REJECTED_LINES_SQL = (
+    "WITH k AS (SELECT *, " + _tok("post_id") + " AS _key, "
+    + _PARSED.replace("upload_date", _tok("upload_date")) + " AS _ts FROM post_export), "
+    "v AS (SELECT *, min(line_no) OVER (PARTITION BY _key) AS kept FROM k WHERE _ts IS NOT NULL) "
+    "SELECT line_no, 'invalid_date' AS reason, NULL::BIGINT AS kept_line_no, "
+    + ", ".join(_RAW_COLS) + " FROM k WHERE _ts IS NULL UNION ALL "
+    "SELECT line_no, 'duplicate', kept, " + ", ".join(_RAW_COLS) + " FROM v WHERE line_no <> kept")
+
+
+def _int(c: str) -> str:
+    return (f"CAST(least(greatest(round(CAST({c} AS DOUBLE)), -2147483648), 2147483647) AS INTEGER)")
+
+
+def _float(c: str) -> str:
+    return (f"CASE WHEN isnan(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS FLOAT)) THEN NULL "
+            f"ELSE CAST({c} AS FLOAT) END")
+
+
+_CONFORMED_FACT = (
+    "SELECT left(post_id, 50) AS PostID, CAST(upload_date AS DATE) AS UploadDate, "
+    + _int("content_id") + " AS ContentID, " + _int("media_id") + " AS MediaID, "
+    + _int("traffic_id") + " AS TrafficID, " + _int("likes") + " AS Likes, "
+    + _int("comments") + " AS Comments, " + _int("shares") + " AS Shares, "
+    + _int("saves") + " AS Saves, " + _int("reach") + " AS Reach, "
+    + _int("impressions") + " AS Impressions, " + _int("followers_gained") + " AS FollowersGained, "
+    + _float("engagement_rate") + " AS EngagementRate, " + _int("total_engagement")
+    + " AS TotalEngagement, " + _float("engagement_growth_rate") + " AS EngagementGrowthRate, "
+    "CAST(high_engagement_flag AS TINYINT) AS HighEngagementFlag, "
+    + _float("avg_engagement_by_media") + " AS AvgEngagementByMedia, "
+    "left(traffic_source, 100) AS TrafficSource FROM fact")
+
+CONFORM_WAREHOUSE_TYPES_SQL = _FACT + " " + _CONFORMED_FACT
+
+ENFORCE_FOREIGN_KEYS_SQL = (
+    _FACT + ", cf AS (" + _CONFORMED_FACT + "), "
+    "tk AS (SELECT UploadDate AS k FROM loaded_time_dim UNION SELECT CAST(upload_date AS DATE) FROM kpi), "
+    "ck AS (SELECT ContentID AS k FROM loaded_content_dim UNION SELECT content_id FROM content_dim), "
+    "mk AS (SELECT MediaID AS k FROM loaded_media_dim UNION SELECT media_id FROM media_dim), "
+    "rk AS (SELECT TrafficID AS k FROM loaded_traffic_dim UNION SELECT traffic_id FROM traffic_dim), "
+    "chk AS (SELECT PostID, "
+    "UploadDate IS NULL OR UploadDate IN (SELECT k FROM tk) AS ok_t, "
+    "ContentID IS NULL OR ContentID IN (SELECT k FROM ck) AS ok_c, "
+    "MediaID IS NULL OR MediaID IN (SELECT k FROM mk) AS ok_m, "
+    "TrafficID IS NULL OR TrafficID IN (SELECT k FROM rk) AS ok_r FROM cf) "
+    "SELECT PostID, ok_t AND ok_c AND ok_m AND ok_r AS accepted, "
+    "CASE WHEN NOT (ok_t AND ok_c AND ok_m AND ok_r) THEN concat_ws(',', "
+    "CASE WHEN NOT ok_t THEN 'UploadDate' END, CASE WHEN NOT ok_c THEN 'ContentID' END, "
+    "CASE WHEN NOT ok_m THEN 'MediaID' END, CASE WHEN NOT ok_r THEN 'TrafficID' END) END "
+    "AS failed_reference FROM chk")
+
+_STALE = [("likes", "Likes"), ("comments", "Comments"), ("shares", "Shares"), ("saves", "Saves"),
+          ("reach", "Reach"), ("impressions", "Impressions"),
+          ("followers_gained", "FollowersGained")]
+
+STALE_FACT_REPORT_SQL = (
+    _CLEAN_CTES + ", j AS (SELECT f.*, " + ", ".join(
+        f"CAST(round(c.{n}) AS BIGINT) AS n_{n}" for n, _ in _STALE)
+    + ", CAST(round(c.likes + c.comments + c.shares + c.saves) AS BIGINT) AS new_total "
+    "FROM loaded_post_fact f JOIN clean c ON f.PostID = c.post_id) "
+    "SELECT PostID, TotalEngagement AS stored_total, new_total, concat_ws(',', "
+    + ", ".join(f"CASE WHEN CAST({s} AS BIGINT) IS DISTINCT FROM n_{n} THEN '{n}' END"
+                for n, s in _STALE)
+    + ") AS changed_columns FROM j WHERE "
+    + " OR ".join(f"CAST({s} AS BIGINT) IS DISTINCT FROM n_{n}" for n, s in _STALE))
+
+WAREHOUSE_TIME_ROWS_SQL = (
+    _KPI_CTES + ", d AS (SELECT CAST(upload_date AS DATE) AS UploadDate, "
+    "count(DISTINCT upload_date) AS timestamps FROM kpi GROUP BY 1) "
+    "SELECT d.UploadDate, CAST(year(d.UploadDate) AS INTEGER) AS Year, "
+    "CAST(month(d.UploadDate) AS INTEGER) AS Month, CAST(day(d.UploadDate) AS INTEGER) AS Day, "
+    "d.timestamps, d.UploadDate IN (SELECT UploadDate FROM loaded_time_dim) AS already_stored FROM d")
+
+
+def _continued(label: str, new_sql: str, stored_sql: str, attrs: list[str]) -> str:
+    on = " AND ".join(f"n.{a} IS NOT DISTINCT FROM s.{a}" for a in attrs)
+    value = "concat_ws('|', " + ", ".join(f"coalesce(CAST(m.{a} AS VARCHAR), '')" for a in attrs) + ")"
+    return (
+        f"SELECT '{label}' AS dimension, {value} AS value, coalesce(m.skey, "
+        f"(SELECT coalesce(max(k), 0) FROM ({stored_sql})) + "
+        f"row_number() OVER (PARTITION BY m.skey IS NULL ORDER BY m.ord)) AS key_id, "
+        f"CASE WHEN m.skey IS NULL THEN 'new' ELSE 'stored' END AS status FROM ("
+        f"SELECT n.*, s.skey FROM (SELECT {', '.join(attrs)}, min(ord) AS ord FROM ({new_sql}) "
+        f"GROUP BY ALL) n LEFT JOIN (SELECT {', '.join(attrs)}, min(k) AS skey FROM ({stored_sql}) "
+        f"GROUP BY ALL) s ON {on}) m")
+
+
+CONTINUE_DIMENSION_KEYS_SQL = (
+    _DIMS + " "
+    + _continued("content_dim",
+                 "SELECT left(media_type, 50) AS MediaType, left(content_category, 50) AS ContentCategory, "
+                 + _int("caption_length") + " AS CaptionLength, " + _int("hashtags_count")
+                 + " AS HashtagsCount, content_id AS ord FROM content_dim",
+                 "SELECT MediaType, ContentCategory, CaptionLength, HashtagsCount, ContentID AS k "
+                 "FROM loaded_content_dim",
+                 ["MediaType", "ContentCategory", "CaptionLength", "HashtagsCount"])
+    + " UNION ALL "
+    + _continued("media_dim", "SELECT left(media_type, 50) AS MediaType, media_id AS ord FROM media_dim",
+                 "SELECT MediaType, MediaID AS k FROM loaded_media_dim", ["MediaType"])
+    + " UNION ALL "
+    + _continued("traffic_dim",
+                 "SELECT left(traffic_source, 100) AS TrafficSource, traffic_id AS ord FROM traffic_dim",
+                 "SELECT TrafficSource, TrafficID AS k FROM loaded_traffic_dim", ["TrafficSource"]))
+
+ENSURE_ENGAGEMENT_RATE_SQL = (
+    _KPI_CTES + " SELECT line_no, total_engagement, engagement_rate FROM kpi "
+    "WHERE engagement_rate IS NOT NULL AND NOT isnan(engagement_rate) AND NOT isinf(engagement_rate)")
+
+_Z = ["likes", "comments", "shares", "saves", "engagement_rate"]
+
+STANDARD_SCALE_SQL = (
+    _KPI_CTES + ", r AS (SELECT line_no, " + ", ".join(f"coalesce({c}, 0) AS {c}" for c in _Z)
+    + " FROM kpi WHERE engagement_rate IS NOT NULL AND NOT isinf(engagement_rate)) "
+    "SELECT line_no, " + ", ".join(
+        f"({c} - avg({c}) OVER ()) / coalesce(nullif(stddev_pop({c}) OVER (), 0), 1) AS {c}_z"
+        for c in _Z) + " FROM r")
