@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from postlens.functions import parse_timestamp, total_engagement, year_month
+from postlens.functions import parse_timestamp, year_month
 from postlens.schema import CATEGORY_COLUMNS, ENGAGEMENT_PARTS, NUMERIC_COLUMNS, ORDER
 from postlens.sources.export import EXPORT_TEXT_SCHEMA, type_export
 
@@ -93,6 +93,14 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return log.join(latest, [*keys, "_epoch"], "inner").drop("_epoch")
 
 
+def _counts_present(cols):
+    """Sum of the interaction counts where a NULL count adds nothing (no fill)."""
+    expr = F.coalesce(F.col(cols[0]), F.lit(0.0))
+    for c in cols[1:]:
+        expr = expr + F.coalesce(F.col(c), F.lit(0.0))
+    return expr
+
+
 def monthly_engagement_stream(spark: SparkSession, deduped_dir: str, result_dir: str,
                               checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running posts and engagement per month over the de-duplicated stream."""
@@ -100,7 +108,7 @@ def monthly_engagement_stream(spark: SparkSession, deduped_dir: str, result_dir:
     monthly = (posts.withColumn("year_month", year_month("upload_date"))
                .groupBy("year_month")
                .agg(F.count(F.lit(1)).alias("posts"),
-                    F.sum(total_engagement(ENGAGEMENT_PARTS)).alias("total_engagement")))
+                    F.sum(_counts_present(ENGAGEMENT_PARTS)).alias("total_engagement")))
     writer = (monthly.writeStream.outputMode("update").foreachBatch(_epoch_writer(result_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
