@@ -69,17 +69,15 @@ def fill_values(df: DataFrame, text_cols: Sequence[str], number_cols: Sequence[s
     """
     result: dict[str, object] = {c: None for c in [*text_cols, *number_cols]}
     if text_cols or (exact and number_cols):
+        # The counts are small; the first collect caches them for the second.
         counts = value_counts(df, text_cols, number_cols if exact else ()).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
-            found = modes_from_counts(counts).select(
-                "column_name", F.col("mode").alias("text"), F.lit(None).cast("double").alias("number"))
+            for r in modes_from_counts(counts).collect():
+                result[r["column_name"]] = r["mode"]
             if exact:
-                found = found.unionByName(medians_from_counts(counts).select(
-                    "column_name", F.lit(None).cast("string").alias("text"),
-                    F.col("median").alias("number")))
-            for r in found.collect():
-                result[r["column_name"]] = r["text"] if r["text"] is not None else r["number"]
+                for r in medians_from_counts(counts).collect():
+                    result[r["column_name"]] = r["median"]
         finally:
             counts.unpersist()
     if not exact:

@@ -157,3 +157,29 @@ def test_kmeans_needs_three_distinct_points(spark):
                                "saves double, engagement_rate double")
     with pytest.raises(ValueError, match="distinct"):
         models.kmeans_cluster(df, n_init=1)
+
+
+def test_csv_roundtrip_keeps_padding_quotes_and_microseconds(spark, tmp_path):
+    from datetime import datetime as dt
+
+    from postlens.sources.csv import read_csv_typed, write_csv
+    df = spark.createDataFrame(
+        [(" padded ", 'x "y", z', dt(2025, 1, 5, 9, 25, 22, 954916), float("inf")),
+         (None, "", dt(2025, 1, 6), 1.5)],
+        "a string, b string, t timestamp_ntz, g double")
+    path = str(tmp_path / "csv")
+    write_csv(df, path)
+    back = read_csv_typed(spark, path, df)
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_read_export_csv_orders_lines(spark, tmp_path):
+    from postlens.sources.csv import read_export_csv
+    from postlens.sources.export import type_export
+    path = tmp_path / "export.csv"
+    # Invented lines for the test.
+    path.write_text("post_id,upload_date,media_type,likes\n"
+                    'P1,2025-01-05,"reel, short",NA\nP2,2025-01-06,Photo,12\n')
+    df = type_export(read_export_csv(spark, str(path)))
+    rows = df.orderBy("line_no").select("post_id", "media_type", "likes").collect()
+    assert [tuple(r) for r in rows] == [("P1", "reel, short", None), ("P2", "Photo", 12.0)]
