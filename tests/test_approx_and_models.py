@@ -107,3 +107,13 @@ def test_one_hot_vectors_have_at_most_one_hot_entry(spark, sf001):
                            .alias("s")).distinct().collect()
         assert len({r["n"] for r in sizes}) == 1
         assert all(r["s"] in (0.0, 1.0) for r in sizes)
+
+
+def test_seeded_fits_repeat(spark, sf001, model_run):
+    again = models.ModelRun(PostRun(spark, table_path(sf001, "post_export")))
+    a = model_run.scored.select("line_no", "predicted_engagement_rate")
+    b = again.scored.select("line_no", "predicted_engagement_rate")
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    ca = model_run.clustered.select("line_no", "cluster")
+    cb = again.clustered.select("line_no", "cluster")
+    assert ca.exceptAll(cb).isEmpty()
