@@ -56,8 +56,19 @@ class PostRun:
     def kpi(self) -> DataFrame:
         return materialize(kpis.add_kpis(self.clean))
 
+    @cached_property
+    def raw_profile(self) -> dict[str, int]:
+        """Rows, rows with a valid date and NULLs per column of the typed export,
+        from one aggregate pass."""
+        cols = [c for c in self.typed.columns if c != ORDER]
+        row = self.typed.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(parse_timestamp("upload_date").isNotNull()).alias("_valid"),
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).collect()[0]
+        return row.asDict()
+
     def valid_rows(self) -> int:
-        return self.typed.where(parse_timestamp("upload_date").isNotNull()).count()
+        return self.raw_profile["_valid"]
 
 
 def _run(spark: SparkSession, tables_dir: str) -> PostRun:
@@ -150,8 +161,11 @@ def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _null_profile(run: PostRun) -> DataFrame:
-    return quality.null_profile(run.typed, "raw").unionByName(
-        quality.null_profile(run.clean, "clean"))
+    prof = run.raw_profile
+    cols = [c for c in run.typed.columns if c != ORDER]
+    raw = run.spark.createDataFrame([("raw", c, prof[c], prof["_rows"]) for c in cols],
+                                    "stage string, column_name string, nulls bigint, rows bigint")
+    return raw.unionByName(quality.null_profile(run.clean, "clean"))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +175,7 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _audit(run: PostRun) -> DataFrame:
     return quality.cleaning_audit(
-        run.spark, run.typed.count(), len(EXPORT_COLUMNS) - 1, run.valid_rows(),
+        run.spark, run.raw_profile["_rows"], len(EXPORT_COLUMNS) - 1, run.valid_rows(),
         run.clean.count(), run.fill, CATEGORY_COLUMNS, NUMERIC_COLUMNS)
 
 

@@ -22,15 +22,18 @@ class StarRun:
 
     @cached_property
     def content_dim(self) -> DataFrame:
-        return materialize(star.content_dim(self.posts.kpi))
+        # Numbering already reads from a checkpoint; re-reading it is cheap.
+        return star.content_dim(self.posts.kpi)
 
     @cached_property
     def media_dim(self) -> DataFrame:
-        return materialize(star.media_dim(self.posts.kpi))
+        # Numbering already reads from a checkpoint; re-reading it is cheap.
+        return star.media_dim(self.posts.kpi)
 
     @cached_property
     def traffic_dim(self) -> DataFrame:
-        return materialize(star.traffic_dim(self.posts.kpi))
+        # Numbering already reads from a checkpoint; re-reading it is cheap.
+        return star.traffic_dim(self.posts.kpi)
 
     @cached_property
     def time_dim(self) -> DataFrame:
