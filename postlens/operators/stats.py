@@ -5,7 +5,8 @@ builds with map-side combining, so a value held by a third of all rows costs one
 row per map task. The counts of every column come from one scan; only one value
 per column reaches the driver. The median's ordered pass runs per column over its
 distinct values, so its cost grows with the number of distinct values of a
-column, never with the number of rows.
+column, never with the number of rows; it runs in range partitions, so no task
+holds all values of a column.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import checkpoint_root
+
 
 def value_counts(df: DataFrame, text_cols: Sequence[str] = (),
                  number_cols: Sequence[str] = ()) -> DataFrame:
@@ -44,20 +47,55 @@ def modes_from_counts(counts: DataFrame) -> DataFrame:
             .select("column_name", F.col("best.text").alias("mode")))
 
 
-def medians_from_counts(counts: DataFrame) -> DataFrame:
-    """``(column_name, median)`` for numeric columns: the middle value, or the mean
-    of the two middle values for an even count."""
-    nums = counts.where(F.col("number").isNotNull())
-    w = Window.partitionBy("column_name").orderBy("number")
-    ranked = (nums
-              .withColumn("cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("total", F.sum("n").over(Window.partitionBy("column_name"))))
-    lower = F.floor((F.col("total") + 1) / 2)
-    upper = F.floor(F.col("total") / 2) + 1
-    return (ranked.groupBy("column_name")
-            .agg(F.min(F.when(F.col("cum") >= lower, F.col("number"))).alias("lo"),
-                 F.min(F.when(F.col("cum") >= upper, F.col("number"))).alias("hi"))
-            .select("column_name", ((F.col("lo") + F.col("hi")) / 2.0).alias("median")))
+def medians_from_counts(counts: DataFrame) -> dict[str, float]:
+    """Exact median per numeric column: the middle value, or the mean of the two
+    middle values for an even count.
+
+    The value counts are range-partitioned on (column, value) and checkpointed.
+    Only per-partition subtotals (one row per partition and column) reach the
+    driver, which finds the partition holding each middle rank; the running
+    count is then taken inside those partitions alone. No task sees more than
+    one range partition, however many distinct values a column has.
+    """
+    spark = counts.sparkSession
+    checkpoint_root(spark)
+    nums = counts.where(F.col("number").isNotNull()).select("column_name", "number", "n")
+    ranged = (nums.repartitionByRange("column_name", "number")
+              .sortWithinPartitions("column_name", "number").checkpoint(eager=True)
+              .withColumn("_pid", F.spark_partition_id()))
+    subtotals = (ranged.groupBy("column_name", "_pid").agg(F.sum("n").alias("m"))
+                 .collect())
+    per_column: dict[str, list[tuple[int, int]]] = {}
+    for r in subtotals:
+        per_column.setdefault(r["column_name"], []).append((r["_pid"], r["m"]))
+    wanted = []  # (column, partition, rank within the partition, which middle)
+    for col, parts in per_column.items():
+        parts.sort()
+        total = sum(m for _, m in parts)
+        for which, rank in (("lo", (total + 1) // 2), ("hi", total // 2 + 1)):
+            before = 0
+            for pid, m in parts:
+                if before < rank <= before + m:
+                    wanted.append((col, pid, rank - before, which))
+                    break
+                before += m
+    if not wanted:
+        return {}
+    targets = spark.createDataFrame(wanted, "column_name string, _pid int, _rank long, which string")
+    pids = sorted({w[1] for w in wanted})
+    local = (ranged.where(F.col("_pid").isin(pids))
+             .withColumn("_cum", F.sum("n").over(
+                 Window.partitionBy("column_name", "_pid").orderBy("number")
+                 .rowsBetween(Window.unboundedPreceding, 0))))
+    # The targets table has two rows per column.
+    found = (local.join(F.broadcast(targets), ["column_name", "_pid"])
+             .where(F.col("_cum") >= F.col("_rank"))
+             .groupBy("column_name", "which").agg(F.min("number").alias("value"))
+             .collect())
+    middles: dict[str, dict[str, float]] = {}
+    for r in found:
+        middles.setdefault(r["column_name"], {})[r["which"]] = r["value"]
+    return {c: (v["lo"] + v["hi"]) / 2.0 for c, v in middles.items()}
 
 
 def fill_values(df: DataFrame, text_cols: Sequence[str], number_cols: Sequence[str],
@@ -76,8 +114,7 @@ def fill_values(df: DataFrame, text_cols: Sequence[str], number_cols: Sequence[s
             for r in modes_from_counts(counts).collect():
                 result[r["column_name"]] = r["mode"]
             if exact:
-                for r in medians_from_counts(counts).collect():
-                    result[r["column_name"]] = r["median"]
+                result.update(medians_from_counts(counts))
         finally:
             counts.unpersist()
     if not exact:

@@ -183,3 +183,15 @@ def test_read_export_csv_orders_lines(spark, tmp_path):
     df = type_export(read_export_csv(spark, str(path)))
     rows = df.orderBy("line_no").select("post_id", "media_type", "likes").collect()
     assert [tuple(r) for r in rows] == [("P1", "reel, short", None), ("P2", "Photo", 12.0)]
+
+
+def test_exact_median_across_many_range_partitions(spark):
+    import random
+    rng = random.Random(7)
+    xs = [float(rng.randint(0, 5000)) for _ in range(4001)] + [None] * 10
+    ys = [float(i % 2) for i in range(1000)] + [None] * 3011
+    df = spark.createDataFrame(list(zip(xs, ys)), "x double, y double").repartition(16)
+    fills = fill_values(df, [], ["x", "y"])
+    present = sorted(v for v in xs if v is not None)
+    assert fills["x"] == present[len(present) // 2]
+    assert fills["y"] == 0.5
