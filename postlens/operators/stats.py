@@ -2,11 +2,11 @@
 
 Mode and exact median both start from per-value counts, which a hash aggregate
 builds with map-side combining, so a value held by a third of all rows costs one
-row per map task. The counts of every column come from one scan; only one value
-per column reaches the driver. The median's ordered pass runs per column over its
-distinct values, so its cost grows with the number of distinct values of a
-column, never with the number of rows; it runs in range partitions, so no task
-holds all values of a column.
+row per map task. The counts of every column come from one scan; the driver
+receives only the modes and the medians' per-partition subtotals. The median's
+ordered pass runs inside range partitions of the counts, so its cost grows with
+the number of distinct values of a column, never with the number of rows, and no
+task holds all values of a column.
 """
 
 from __future__ import annotations
