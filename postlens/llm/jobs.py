@@ -2,19 +2,84 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm import pii, secrets
+from postlens.llm.batches import fold
+from postlens.llm.decontaminate import contained_items
+from postlens.llm.language import fit_language_model, identify_languages
+from postlens.llm.packing import pack_documents
 from postlens.llm.simhash import simhash_groups
+from postlens.llm.spans import count_kind, joined_spans
+from postlens.llm.substring_dedup import repeated_runs
 from postlens.session import table_path
 
+HELD_OUT_FOLD = 1
+
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The JSON of a tokenizer; the folder defaults to the environment's TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def learnable(rows: DataFrame) -> DataFrame:
+    """Rows that models may learn from: all but those of the held-out fold."""
+    return rows.where(fold("doc_id") != HELD_OUT_FOLD)
+
+
+def held_out() -> F.Column:
+    return F.coalesce(fold("doc_id") == HELD_OUT_FOLD, F.lit(False)).alias("held_out")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, the spans, and a digest of the base kinds."""
+    found = pii.scan_personal_data(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), *(count_kind(k).alias(f"n_{k}") for k in pii.BASE_KINDS),
+                        F.sha2(joined_spans(pii.BASE_KINDS), 256).alias("base_sha256"), joined_spans().alias("spans"))
+
+
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    groups = simhash_groups(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+    groups = simhash_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, the spans, and a digest of the sure kinds."""
+    found = secrets.scan_secrets(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), *(count_kind(k).alias(f"n_{k}") for k in secrets.SURE_KINDS),
+                        F.sha2(joined_spans(secrets.SURE_KINDS), 256).alias("base_sha256"),
+                        joined_spans().alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without runs of 50 words that an earlier document has."""
+    runs = repeated_runs(read_table(spark, tables_dir, "documents"), window=50)
+    return runs.select(F.col("id").alias("doc_id"), "n_words", "n_removed", "kept_sha256", "removed")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = identify_languages(docs, fit_language_model(learnable(docs)), ["doc_id"])
+    return found.select("doc_id", held_out(), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and the share contained."""
+    return contained_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+                           ).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces, each with its place in a sequence of at most 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), read_tokenizer()).withColumnRenamed("id", "doc_id")
