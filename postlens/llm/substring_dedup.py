@@ -72,7 +72,7 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataF
 
 
 def _windows(suspects: DataFrame, window: int, id_type: str) -> DataFrame:
-    """(h1, h2, first_id, digest, at) for each window that holds a run with a shared key."""
+    """(h1, h2, first_id, text_no, at) for each window that holds a run with a shared key."""
     block = (window + 1) // 2
 
     def make():
@@ -80,7 +80,10 @@ def _windows(suspects: DataFrame, window: int, id_type: str) -> DataFrame:
 
         def apply(batch: pa.RecordBatch):
             for i in range(batch.num_rows):
-                _, _, words, _ = document_words([batch.column(2)[i].as_py()], hasher)
+                text = batch.column(2)[i].as_py()
+                if _digest(_words(text)) != batch.column(4)[i].as_py():
+                    continue  # another row with this id
+                _, _, words, _ = document_words([text], hasher)
                 shared = np.isin(_block_keys(words, block), batch.column(3)[i].values.to_numpy().view(np.uint64))
                 seen = np.r_[0, np.cumsum(shared)]
                 runs = window - block + 1
@@ -95,7 +98,7 @@ def _windows(suspects: DataFrame, window: int, id_type: str) -> DataFrame:
                         ["h1", "h2", "first_id", "text_no", "at"])
         return apply
 
-    return map_texts(suspects, [F.col("first_id"), F.col("text_no"), F.col("text"), F.col("shared")],
+    return map_texts(suspects, [F.col("first_id"), F.col("text_no"), F.col("text"), F.col("shared"), F.col("digest")],
                      f"h1 bigint, h2 bigint, first_id {id_type}, text_no bigint, at bigint", make)
 
 
@@ -105,8 +108,12 @@ def _cut(changed: DataFrame, window: int) -> DataFrame:
     def make():
         def apply(batch: pa.RecordBatch):
             removed, counts, digests = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
+            own = []
+            for digest, text, starts in zip(*batch.columns, strict=True):
                 words = _words(text.as_py())
+                if _digest(words) != digest.as_py():
+                    continue  # another row with this id
+                own.append(digest.as_py())
                 at = np.sort(starts.values.to_numpy())
                 gap = np.flatnonzero(np.diff(at) > window)  # windows that touch make one range
                 ranges = list(zip(at[np.r_[0, gap + 1]].tolist(), (at[np.r_[gap, len(at) - 1]] + window).tolist(),
@@ -120,7 +127,7 @@ def _cut(changed: DataFrame, window: int) -> DataFrame:
                 counts.append(len(words) - len(kept))
                 digests.append(_digest(kept))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                [pa.array(own, pa.binary()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array(counts, pa.int64()), pa.array(digests, pa.binary())],
                 ["digest", "removed", "n_removed", "kept"])
         return apply
@@ -158,16 +165,15 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     held = probes.groupBy("key").agg(F.min("text_no").alias("a"), F.max("text_no").alias("b")).where("a < b")
     shared = held.join(texts.select(F.explode("blocks").alias("key")).distinct(), "key", "left_semi").select("key")
     hits = probes.join(shared, "key", "left_semi").groupBy("text_no").agg(F.collect_set("key").alias("shared"))
-    found = hits.join(texts.select("text_no", "first_id", "digest", ), "text_no")
+    found = hits.join(texts.select("text_no", "first_id", "digest"), "text_no")
     source = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text"))
     suspects = materialize(source.join(found, "first_id"))
 
-    windows = _windows(suspects, window, id_type)
-    windows = materialize(windows)
+    windows = materialize(_windows(suspects, window, id_type))
     least = windows.groupBy("h1", "h2").agg(F.min("first_id").alias("source"), F.max("first_id").alias("last"))
     repeats = (windows.join(least.where("source < last"), ["h1", "h2"]).where("first_id > source")
                .groupBy("first_id", "text_no").agg(F.collect_set("at").alias("starts")))
-    cut = _cut(suspects.join(repeats, ["first_id", "text_no"]), window)
+    cut = _cut(suspects.join(repeats, ["first_id", "text_no"]), window).dropDuplicates(["digest"])
 
     copies = rows.select("id", "digest", "n_words").join(texts.select("digest", "first_id"), "digest", "left")
     whole = F.col("id") > F.col("first_id")  # a copy of an earlier text goes entirely
