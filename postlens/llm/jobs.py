@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from postlens.llm import pii, secrets
 from postlens.llm.batches import fold
 from postlens.llm.decontaminate import contained_items
+from postlens.llm.embedding_dedup import embedding_groups
+from postlens.llm.html_extract import extract_main_text, fit_weights
 from postlens.llm.language import fit_language_model, identify_languages
 from postlens.llm.packing import pack_documents
 from postlens.llm.simhash import simhash_groups
 from postlens.llm.spans import count_kind, joined_spans
 from postlens.llm.substring_dedup import repeated_runs
+from postlens.llm.toxicity import fit_toxicity_index, score_toxicity
 from postlens.session import table_path
 
 HELD_OUT_FOLD = 1
@@ -39,6 +42,22 @@ def held_out() -> F.Column:
     return F.coalesce(fold("doc_id") == HELD_OUT_FOLD, F.lit(False)).alias("held_out")
 
 
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding."""
+    groups = embedding_groups(read_table(spark, tables_dir, "embeddings"), min_cosine=0.93)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones outside the held-out fold."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = learnable(read_table(spark, tables_dir, "labels")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    scored = score_toxicity(docs, fit_toxicity_index(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out(), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, the spans, and a digest of the base kinds."""
     found = pii.scan_personal_data(read_table(spark, tables_dir, "documents"))
@@ -61,6 +80,14 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
                         joined_spans().alias("spans"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    found = extract_main_text(pages, fit_weights(pages), ["page_id", "url"])
+    return found.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("bigint").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without runs of 50 words that an earlier document has."""
     runs = repeated_runs(read_table(spark, tables_dir, "documents"), window=50)
