@@ -18,7 +18,7 @@ from postlens.session import materialize
 
 END_OF_TEXT = 0
 #: Words whose ids a Python worker remembers before it starts anew (about 200 bytes each).
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 # The vocabulary parts ASCII letters and digits from other ASCII signs but for the apostrophe.
 _SIGNS = rb"[!-&(-/:-@\[-`{-~]"
 _SIGN_AFTER = re.compile(rb"(?<=[a-z0-9])" + _SIGNS)
