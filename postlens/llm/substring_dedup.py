@@ -72,7 +72,7 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataF
 
 
 def _windows(suspects: DataFrame, window: int, id_type: str) -> DataFrame:
-    """(h1, h2, first_id, text_no, at) for each window that holds a run with a shared key."""
+    """(h1, h2, first_id, text_no, at) for each window whose runs all have keys that another text has."""
     block = (window + 1) // 2
 
     def make():
@@ -84,10 +84,10 @@ def _windows(suspects: DataFrame, window: int, id_type: str) -> DataFrame:
                 if _digest(_words(text)) != batch.column(4)[i].as_py():
                     continue  # another row with this id
                 _, _, words, _ = document_words([text], hasher)
-                shared = np.isin(_block_keys(words, block), batch.column(3)[i].values.to_numpy().view(np.uint64))
-                seen = np.r_[0, np.cumsum(shared)]
+                held = np.isin(_block_keys(words, block), batch.column(3)[i].values.to_numpy().view(np.uint64))
+                seen = np.r_[0, np.cumsum(held)]
                 runs = window - block + 1
-                at = np.flatnonzero(seen[runs:] > seen[:-runs])
+                at = np.flatnonzero(seen[runs:] - seen[:-runs] == runs)
                 first, second = rolling(words, window)[at], rolling(mix(words ^ np.uint64(0x5851F42D4C957F2D)), window)[at]
                 for j in range(0, len(at), 1 << 16):
                     part = slice(j, j + (1 << 16))
@@ -98,7 +98,7 @@ def _windows(suspects: DataFrame, window: int, id_type: str) -> DataFrame:
                         ["h1", "h2", "first_id", "text_no", "at"])
         return apply
 
-    return map_texts(suspects, [F.col("first_id"), F.col("text_no"), F.col("text"), F.col("shared"), F.col("digest")],
+    return map_texts(suspects, [F.col("first_id"), F.col("text_no"), F.col("text"), F.col("held"), F.col("digest")],
                      f"h1 bigint, h2 bigint, first_id {id_type}, text_no bigint, at bigint", make)
 
 
@@ -162,9 +162,11 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .withColumn("text_no", F.xxhash64("digest")))
 
     probes = texts.select("text_no", F.explode("runs").alias("key"))
-    held = probes.groupBy("key").agg(F.min("text_no").alias("a"), F.max("text_no").alias("b")).where("a < b")
-    shared = held.join(texts.select(F.explode("blocks").alias("key")).distinct(), "key", "left_semi").select("key")
-    hits = probes.join(shared, "key", "left_semi").groupBy("text_no").agg(F.collect_set("key").alias("shared"))
+    indexed = texts.select(F.explode("blocks").alias("key")).distinct().withColumn("indexed", F.lit(True))
+    held = (probes.groupBy("key").agg(F.min("text_no").alias("a"), F.max("text_no").alias("b")).where("a < b")
+            .join(indexed, "key", "left").select("key", "indexed"))
+    hits = (probes.join(held, "key").groupBy("text_no").agg(F.collect_set("key").alias("held"),
+                                                            F.max("indexed").alias("indexed")).where("indexed"))
     found = hits.join(texts.select("text_no", "first_id", "digest"), "text_no")
     source = docs.select(F.col(id_col).alias("first_id"), F.col(text_col).alias("text"))
     suspects = materialize(source.join(found, "first_id"))
