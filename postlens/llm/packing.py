@@ -190,8 +190,13 @@ def configurations(histogram: dict[int, int], capacity: int = 2048, rounds: int
     items. Multiplicative weights solve it: each round prices the lengths, a
     knapsack finds the pattern of the highest price, and covered lengths get
     cheaper. Shares are rounded down to whole sequences; the items left over are
-    filled in longest first, pattern by pattern.
+    filled in longest first, pattern by pattern. Where lengths are few or large,
+    rounding can cost more than it brings, so filling alone is tried too.
     """
+    return min((_configure(histogram, capacity, n) for n in (rounds, 0)), key=lambda found: sum(t for t, _ in found))
+
+
+def _configure(histogram: dict[int, int], capacity: int, rounds: int) -> list[Configuration]:
     left = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
         left[length] = n
@@ -207,7 +212,7 @@ def configurations(histogram: dict[int, int], capacity: int = 2048, rounds: int
     if left[capacity]:  # full on their own
         use({capacity: 1}, int(left[capacity]))
     tokens = int((left * np.arange(capacity + 1)).sum())
-    if tokens > rounds * capacity:
+    if rounds and tokens > rounds * capacity:
         demand = np.maximum(left, 1).astype(float)
         weight = np.where(left > 0, np.arange(capacity + 1) / capacity, 0.0)  # a length's price starts as its size
         share = tokens / capacity / rounds  # sequences that a round's pattern stands for

@@ -69,7 +69,7 @@ class ToxicityIndex:
         self._seen[_mark(self.terms)] = True
         pad = -self.postings.shape[1] % BLOCK
         self.postings = np.pad(self.postings, ((0, 0), (0, pad)))
-        self._tops = self.postings.reshape(len(self.terms), -1, BLOCK).max(axis=2)
+        self._tops = self.postings.reshape(len(self.terms), self.postings.shape[1] // BLOCK, BLOCK).max(axis=2)
 
     def counts(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """(terms, how often) of each text, for terms of the index."""
