@@ -35,10 +35,16 @@ def title_case(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     pieces = F.regexp_extract_all(c, F.lit(_PIECES), 0)
-    capitalised = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
+
+    def capitalise(piece: Column) -> Column:
+        first, rest = F.upper(F.substring(piece, 1, 1)), F.substring(piece, 2, 1 << 30)
+        # the upper case of one letter may be two, of which only the first stays so
+        head = F.regexp_extract(first, f"^[^{_CASED}]*[{_CASED}]?", 0)
+        tail = F.substr(first, F.length(head) + 1)
+        return F.when(F.length(first) == 1, F.concat(first, F.lower(rest))).otherwise(
+            F.concat(head, F.lower(tail), F.lower(rest)))
+
+    capitalised = F.transform(pieces, capitalise)
     return F.when(c.isNotNull(), F.array_join(capitalised, ""))
 
 

@@ -84,17 +84,19 @@ def clean_posts(typed: DataFrame, fill: Mapping[str, object] | None = None) -> D
     """The cleaning step on the typed export: fill, parse dates, standardise, dedupe.
 
     ``fill`` is the fill value per column; by default it is computed from ``typed``
-    (mode of the raw category text, exact median of the numbers). Raises
-    ``ValueError`` when a category column has no value to impute.
+    (mode of the raw category text, exact median of the numbers). Columns that
+    ``typed`` lacks are left out. Raises ``ValueError`` when a category column has
+    no value to impute.
     """
+    categories = [c for c in CATEGORY_COLUMNS if c in typed.columns]
     if fill is None:
-        fill = fill_values(typed, CATEGORY_COLUMNS, NUMERIC_COLUMNS)
-    empty = [c for c in CATEGORY_COLUMNS if fill.get(c) is None]
+        fill = fill_values(typed, categories, [c for c in NUMERIC_COLUMNS if c in typed.columns])
+    empty = [c for c in categories if fill.get(c) is None]
     if empty:
         raise ValueError(f"cannot impute the mode of all-NULL column(s): {', '.join(empty)}")
     filled = fill_with(typed, fill)
     dated = drop_invalid_dates(filled)
-    return dedupe_keep_first(standardize_categories(dated))
+    return dedupe_keep_first(standardize_categories(dated, categories))
 
 
 def rejected_lines(raw: DataFrame, order: str = ORDER) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import date_parts, guarded_divide, total_engagement, year_month
 from postlens.schema import ENGAGEMENT_PARTS
+from postlens.session import stored
 
 
 def with_total_engagement(df: DataFrame, cols: Sequence[str] = ENGAGEMENT_PARTS,
@@ -75,7 +76,7 @@ def mean_by(df: DataFrame, key: str = "media_type", value: str = "total_engageme
 def with_mean_by(df: DataFrame, key: str = "media_type", value: str = "total_engagement",
                  name: str = "avg_engagement_by_media") -> DataFrame:
     """Attach the per-``key`` mean of ``value`` (NULL keys get the NULL group's mean)."""
-    means = mean_by(df, key, value, name).drop("posts").withColumnRenamed(key, "_k")
+    means = stored(mean_by(df, key, value, name).drop("posts").withColumnRenamed(key, "_k"))
     return (df.join(means, df[key].eqNullSafe(means["_k"]), "left").drop("_k"))
 
 

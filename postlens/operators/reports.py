@@ -18,31 +18,27 @@ FOLLOWER_MEASURES = ["likes", "comments", "shares", "saves", "reach", "impressio
                      "caption_length", "hashtags_count", "engagement_rate", "total_engagement"]
 
 
-def media_performance(fact: DataFrame, media: DataFrame) -> DataFrame:
+def media_performance(posts: DataFrame) -> DataFrame:
     """Posts, mean engagement, mean rate and high-engagement share per media type."""
-    joined = fact.join(media, "media_id", "left")
-    return joined.groupBy("media_type").agg(
+    return posts.groupBy("media_type").agg(
         F.count(F.lit(1)).alias("posts"),
         F.avg("total_engagement").alias("avg_total_engagement"),
         F.avg("engagement_rate").alias("avg_engagement_rate"),
         F.avg("high_engagement_flag").alias("high_engagement_share"))
 
 
-def reach_trend(fact: DataFrame, times: DataFrame) -> DataFrame:
+def reach_trend(posts: DataFrame) -> DataFrame:
     """Posts, engagement, reach, impressions and growth per calendar month."""
-    joined = fact.join(times, "upload_date", "left")
-    return joined.groupBy("year", "month").agg(
+    monthly = posts.groupBy("year_month", "year", "month").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("total_engagement").alias("total_engagement"),
-        F.sum("reach").alias("reach"), F.sum("impressions").alias("impressions"),
-        # Every post of a month carries that month's growth rate.
-        F.max("engagement_growth_rate").alias("engagement_growth_rate"))
+        F.sum("reach").alias("reach"), F.sum("impressions").alias("impressions"))
+    return engagement_growth(monthly).drop("year_month", "previous_total")
 
 
-def traffic_performance(fact: DataFrame, traffic: DataFrame) -> DataFrame:
+def traffic_performance(posts: DataFrame) -> DataFrame:
     """Posts, reach, share of all reach and followers gained per traffic source."""
-    joined = fact.drop("traffic_source").join(traffic, "traffic_id", "left")
-    per = joined.groupBy("traffic_source").agg(
+    per = posts.groupBy("traffic_source").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("reach").alias("reach"),
         F.sum("followers_gained").alias("followers_gained"))
     # One row per source: the window over all of them is small.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions import date_parts
 from postlens.operators.keys import first_appearance_keys
 from postlens.schema import CONTENT_ATTRIBUTES, FACT_COLUMNS, ORDER
+from postlens.session import stored
 
 
 @dataclass
@@ -54,10 +55,11 @@ def lookup_key(posts: DataFrame, dim: DataFrame, attrs: list[str], id_col: str,
     """Left-join ``dim``'s ``id_col`` onto ``posts`` by ``attrs`` (NULL equal to NULL).
 
     A post without a match gets ``missing`` (NULL when ``missing`` is None). The
-    dimension holds distinct attributes, so no post row is duplicated; the join
-    strategy is left to adaptive execution, which broadcasts a small dimension.
+    dimension holds distinct attributes, so no post row is duplicated. It is
+    stored first: then Spark knows its size and broadcasts a small one instead of
+    shuffling the posts on a few values.
     """
-    renamed = dim.select(*[F.col(a).alias(f"_d_{a}") for a in attrs], F.col(id_col))
+    renamed = stored(dim).select(*[F.col(a).alias(f"_d_{a}") for a in attrs], F.col(id_col))
     cond = None
     for a in attrs:
         term = posts[a].eqNullSafe(renamed[f"_d_{a}"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from postlens.functions import parse_timestamp, standardize_text
 from postlens.operators import cleaning, kpis, quality
 from postlens.operators.stats import fill_values
-from postlens.schema import CATEGORY_COLUMNS, EXPORT_COLUMNS, NUMERIC_COLUMNS, ORDER
+from postlens.schema import (CATEGORY_COLUMNS, ENGAGEMENT_PARTS, EXPORT_COLUMNS, NUMERIC_COLUMNS,
+                             ORDER)
 from postlens.session import materialize, output_root, table_path
 from postlens.sources.export import read_export_text, stage_export, type_export
 
@@ -22,11 +24,14 @@ class PostRun:
     """The products of one run over one export, each computed at most once.
 
     ``clean`` and ``kpi`` are checkpointed because several later steps read them.
+    With ``columns``, only these (besides line, post and time) are read, filled
+    and cleaned; a question on few columns then scans few.
     """
 
-    def __init__(self, spark: SparkSession, export_path: str):
+    def __init__(self, spark: SparkSession, export_path: str, columns: Sequence[str] | None = None):
         self.spark = spark
         self.export_path = export_path
+        self.columns = columns
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -34,11 +39,15 @@ class PostRun:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return type_export(self.raw)
+        if self.columns is None:
+            return type_export(self.raw)
+        return type_export(self.raw.select(ORDER, "post_id", "upload_date", *self.columns))
 
     @cached_property
     def fill(self) -> dict[str, object]:
-        values = fill_values(self.typed, CATEGORY_COLUMNS, NUMERIC_COLUMNS)
+        held = self.typed.columns
+        values = fill_values(self.typed, [c for c in CATEGORY_COLUMNS if c in held],
+                             [c for c in NUMERIC_COLUMNS if c in held])
         log.info("fill values: %s", values)
         return values
 
@@ -75,6 +84,11 @@ def _run(spark: SparkSession, tables_dir: str) -> PostRun:
     return PostRun(spark, table_path(tables_dir, "post_export"))
 
 
+def posts_with(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Clean posts as a plan that reads only the columns named, line, post and time."""
+    return PostRun(spark, table_path(tables_dir, "post_export"), columns).clean_plan
+
+
 def processed_path(spark: SparkSession, name: str) -> str:
     """Where the processed table ``name`` is written (under the output folder)."""
     return f"{output_root(spark)}/processed/{name}"
@@ -205,44 +219,47 @@ def duplicate_post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """likes + comments + shares + saves per clean post."""
-    clean = _run(spark, tables_dir).clean_plan
+    clean = posts_with(spark, tables_dir, *ENGAGEMENT_PARTS)
     return kpis.with_total_engagement(clean).select(ORDER, "post_id", "total_engagement")
 
 
 def post_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month text and year, month, day of each clean post."""
-    clean = _run(spark, tables_dir).clean_plan
+    clean = posts_with(spark, tables_dir)
     return kpis.with_date_parts(clean).select(ORDER, "upload_date", "year_month", "year",
                                                "month", "day")
 
 
-def _monthly(run: PostRun) -> DataFrame:
-    posts = kpis.with_date_parts(kpis.with_total_engagement(run.clean_plan))
+def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = posts_with(spark, tables_dir, *ENGAGEMENT_PARTS)
+    posts = kpis.with_date_parts(kpis.with_total_engagement(clean))
     return kpis.monthly_engagement(posts)
 
 
 def monthly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and summed engagement per calendar month."""
-    return _monthly(_run(spark, tables_dir)).select("year_month", "posts", "total_engagement")
+    return _monthly(spark, tables_dir).select("year_month", "posts", "total_engagement")
 
 
 def engagement_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month growth of summed engagement against the previous month present."""
-    growth = kpis.engagement_growth(_monthly(_run(spark, tables_dir)))
+    growth = kpis.engagement_growth(_monthly(spark, tables_dir))
     return growth.select("year_month", "total_engagement", "previous_total",
                          "engagement_growth_rate")
 
 
 def high_engagement_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for clean posts whose total is strictly above the mean total, else 0."""
-    posts = kpis.with_total_engagement(_run(spark, tables_dir).clean)
+    posts = materialize(kpis.with_total_engagement(
+        posts_with(spark, tables_dir, *ENGAGEMENT_PARTS)).select(ORDER, "total_engagement"))
     return kpis.with_high_engagement_flag(posts).select(ORDER, "total_engagement",
                                                         "high_engagement_flag")
 
 
 def avg_engagement_by_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and mean total engagement per media type."""
-    posts = kpis.with_total_engagement(_run(spark, tables_dir).clean_plan)
+    posts = kpis.with_total_engagement(
+        posts_with(spark, tables_dir, "media_type", *ENGAGEMENT_PARTS))
     return kpis.mean_by(posts).select("media_type", "posts", "avg_engagement_by_media")
 
 

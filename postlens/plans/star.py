@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import quality, star
-from postlens.plans.posts import PostRun, _run, processed_path
+from postlens.plans.posts import PostRun, _run, posts_with, processed_path
 from postlens.schema import CONTENT_ATTRIBUTES, FACT_NULLABLE, ORDER
 from postlens.session import materialize, output_root
 from postlens.sources.csv import read_csv_typed, write_csv
@@ -61,22 +61,22 @@ def _star(spark: SparkSession, tables_dir: str) -> StarRun:
 
 def time_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct upload timestamps of the KPI posts with year, month and day."""
-    return _star(spark, tables_dir).time_dim
+    return star.time_dim(posts_with(spark, tables_dir))
 
 
 def content_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct content attributes numbered by first appearance."""
-    return _star(spark, tables_dir).content_dim
+    return star.content_dim(posts_with(spark, tables_dir, *CONTENT_ATTRIBUTES))
 
 
 def media_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct media types numbered by first appearance."""
-    return _star(spark, tables_dir).media_dim
+    return star.media_dim(posts_with(spark, tables_dir, "media_type"))
 
 
 def traffic_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct traffic sources numbered by first appearance."""
-    return _star(spark, tables_dir).traffic_dim
+    return star.traffic_dim(posts_with(spark, tables_dir, "traffic_source"))
 
 
 def assign_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

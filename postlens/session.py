@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,9 +13,8 @@ OUTPUT_CONF = "postlens.output.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a private folder is
-    created and registered, so that ``DataFrame.checkpoint`` works. On a cluster
-    the setting must be present, since a machine-local folder is not shared.
+    When the session names none, a folder under ``spark.sql.warehouse.dir``, which
+    is shared too, is registered instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -27,9 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="postlens-checkpoints-")
+    root = _join(spark.conf.get("spark.sql.warehouse.dir"), "postlens-checkpoints")
     sc.setCheckpointDir(root)
     return root
 
@@ -53,11 +49,22 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _join(base: str, leaf: str) -> str:
-    if "://" in base:
+    if ":" in base:
         return base.rstrip("/") + "/" + leaf
     return os.path.join(base, leaf)
 
 
+def stored(df):
+    """Write ``df`` to the shared folder and read it back.
+
+    Unlike a checkpoint's, the size of the files is known to Spark, so a join
+    with a small table is broadcast before the other side is shuffled.
+    """
+    path = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 

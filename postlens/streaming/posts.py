@@ -120,14 +120,19 @@ def daily_posts_stream(spark: SparkSession, deduped_dir: str, result_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Posts per upload day with a watermark of ``lateness``.
 
-    The event time is the upload day's midnight, so a line is dropped only when
-    its whole day lies more than ``lateness`` before the latest day seen.
+    The event time is the upload time, and a day's count stays open until the
+    whole day lies more than ``lateness`` before the latest time seen.
     """
     posts = spark.readStream.schema(DEDUPED_SCHEMA).parquet(deduped_dir)
-    daily = (posts.withColumn("_day", F.date_trunc("DAY", F.col("upload_date").cast("timestamp")))
-             .withWatermark("_day", lateness)
-             .groupBy("_day").agg(F.count(F.lit(1)).alias("posts"))
-             .select(F.to_date("_day").alias("upload_day"), "posts"))
+    # The zone-less upload time is read as UTC, so that days start at its midnight.
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("upload_date")))
+    day = F.date_from_unix_date((F.unix_seconds("_day.start") / 86400).cast("int"))
+    daily = (posts.withColumn("_time", time)
+             .withWatermark("_time", lateness)
+             .groupBy(F.window("_time", "1 day").alias("_day"))
+             .agg(F.count(F.lit(1)).alias("posts"))
+             .select(day.alias("upload_day"), "posts"))
     writer = (daily.writeStream.outputMode("update").foreachBatch(_epoch_writer(result_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer

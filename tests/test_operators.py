@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions import guarded_divide, parse_number, parse_timestamp, standardize_text
-from postlens.operators import cleaning, features, kpis, models
+from postlens.operators import cleaning, features, kpis, loading, models, star
 from postlens.operators.conform import to_float, to_int
 from postlens.operators.keys import dense_number
 from postlens.operators.stats import fill_values
@@ -195,3 +195,33 @@ def test_exact_median_across_many_range_partitions(spark):
     present = sorted(v for v in xs if v is not None)
     assert fills["x"] == present[len(present) // 2]
     assert fills["y"] == 0.5
+
+
+def test_text_rules_at_line_ends_and_double_letters(spark):
+    rows = [("2025-01-05\n", "12\n", "ßa"), ("2025-01-05", "12", "ﬁsh ŉa")]
+    df = spark.createDataFrame(rows, "d string, n string, t string")
+    got = df.select(parse_timestamp("d").alias("d"), parse_number("n").alias("n"),
+                    standardize_text("t").alias("t")).collect()
+    assert [(r.d, r.n) for r in got] == [(None, None), (datetime(2025, 1, 5), 12.0)]
+    assert got[0].t == "Ssa"
+    once = df.select(standardize_text("t").alias("t"))
+    assert once.select(standardize_text("t").alias("t")).collect() == once.collect()
+
+
+def test_insert_only_new_keys_and_flag_missing_references(spark):
+    stored = spark.createDataFrame([("a", 1)], "k string, v int")
+    batch = spark.createDataFrame([("a", 9, 1), ("b", 2, 5), ("b", 3, 4), (None, 4, 6)], "k string, v int, n int")
+    assert [tuple(r) for r in loading.new_rows(batch, stored, "k", "n").collect()] == [("b", 3, 4)]
+    dims = {"m": spark.createDataFrame([(1,), (2,)], "m bigint"), "t": spark.createDataFrame([(7,)], "t bigint")}
+    fact = spark.createDataFrame([("p", 1, 7), ("q", 0, 7), ("r", None, 7), ("s", 3, 8)], "k string, m bigint, t bigint")
+    got = {r.k: (r.accepted, r.failed_reference) for r in loading.reference_check(fact, dims).collect()}
+    assert got == {"p": (True, None), "q": (False, "m"), "r": (True, None), "s": (False, "m,t")}
+
+
+def test_posts_without_a_dimension_row(spark):
+    posts = spark.createDataFrame([(1, "Photo"), (2, "Reel"), (3, None)], "line_no bigint, media_type string")
+    dim = spark.createDataFrame([("Photo", 5), (None, 6)], "media_type string, media_id bigint")
+    keyed = star.lookup_key(posts, dim, ["media_type"], "media_id", missing=0)
+    assert {r.line_no: r.media_id for r in keyed.collect()} == {1: 5, 2: 0, 3: 6}
+    keyed = star.lookup_key(posts, dim, ["media_type"], "media_id")
+    assert {r.line_no: r.media_id for r in keyed.collect()} == {1: 5, 2: None, 3: 6}
