@@ -42,6 +42,22 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row: id, digest of its words and their number."""
+
+    def make():
+        def apply(batch: pa.RecordBatch):
+            found = [(_digest(words), len(words)) for words in map(_words, batch.column(1).to_pylist())]
+            digests, counts = zip(*found, strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(counts, pa.int64())],
+                                             ["id", "digest", "n_words"])
+        return apply
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return map_texts(docs, [F.col(id_col).alias("id"), F.col(text_col).alias("text")],
+                     f"id {id_type}, digest binary, n_words bigint", make)
+
+
 def _profiles(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """Per row: id, digest of its words, their number, and the keys of its runs and blocks."""
     block = (window + 1) // 2
@@ -156,8 +172,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     not read.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    rows = materialize(_profiles(docs, id_col, text_col, window))
-    texts = materialize(rows.where((F.col("n_words") >= window) & F.col("id").isNotNull()).groupBy("digest").agg(
+    profiles = _profiles(docs, id_col, text_col, window)
+    texts = materialize(profiles.where((F.col("n_words") >= window) & F.col("id").isNotNull()).groupBy("digest").agg(
         F.min("id").alias("first_id"), F.any_value("runs").alias("runs"), F.any_value("blocks").alias("blocks"))
         .withColumn("text_no", F.xxhash64("digest")))
 
@@ -177,7 +193,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .groupBy("first_id", "text_no").agg(F.collect_set("at").alias("starts")))
     cut = _cut(suspects.join(repeats, ["first_id", "text_no"]), window).dropDuplicates(["digest"])
 
-    copies = rows.select("id", "digest", "n_words").join(texts.select("digest", "first_id"), "digest", "left")
+    # Digests are taken anew: storing the keys of all rows would cost more than reading the texts again.
+    copies = _digests(docs, id_col, text_col).join(texts.select("digest", "first_id"), "digest", "left")
     whole = F.col("id") > F.col("first_id")  # a copy of an earlier text goes entirely
     everything = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.col("n_words").alias("end")))
     own = F.col("removed").isNotNull() & (F.col("id") == F.col("first_id"))
