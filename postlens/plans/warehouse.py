@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from postlens.operators import loading
 from postlens.operators.conform import conform, to_int
-from postlens.plans.posts import PostRun, _run
+from postlens.plans.posts import PostRun, _run, processed_path
 from postlens.plans.star import StarRun
 from postlens.schema import (CONTENT_DIM, MEDIA_DIM, ORDER, POST_FACT,
-                             SNAPSHOT_NAMES, TIME_DIM, TRAFFIC_DIM, WAREHOUSE_TABLES)
-from postlens.session import materialize, table_path
+                             SNAPSHOT_NAMES, TABLES_BY_NAME, TIME_DIM, TRAFFIC_DIM,
+                             WAREHOUSE_TABLES)
+from postlens.session import materialize, stored, table_path
 from postlens.sources.warehouse import Warehouse
 
 _ORDER = "_order"
@@ -220,6 +221,29 @@ def incremental_warehouse_load(spark: SparkSession, export_path: str,
                          "rows_after")
 
 
+def consolidate_dimension_keys(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Merge dimension rows that repeat another row's attributes under a larger key.
+
+    Facts are pointed at the surviving keys first, then the repeated rows go, so a
+    stop in between leaves every reference valid and a rerun completes the work.
+    Writes how many rows each dimension lost; returns the stored fact.
+    """
+    moved = {spec.name: stored(loading.repeated_rows(warehouse.read(spec.name), spec.key))
+             for spec in (CONTENT_DIM, MEDIA_DIM, TRAFFIC_DIM)}
+    lost = {name: rows.count() for name, rows in moved.items()}
+    if any(lost.values()):
+        fact = warehouse.read(POST_FACT.name)
+        for name, rows in moved.items():
+            fact = loading.point_to_kept(fact, rows, TABLES_BY_NAME[name].key)
+        warehouse.replace(POST_FACT.name, fact)
+    for name, rows in moved.items():
+        if lost[name]:
+            warehouse.replace(name, warehouse.read(name).join(rows, TABLES_BY_NAME[name].key, "left_anti"))
+    report = spark.createDataFrame(list(lost.items()), "table_name string, rows_removed bigint")
+    report.write.mode("overwrite").parquet(processed_path(spark, "consolidated_dimensions"))
+    return warehouse.read(POST_FACT.name)
+
+
 # -- reports that only read ----------------------------------------------------------
 
 def conform_warehouse_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,9 +342,3 @@ def stale_fact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (joined.where(any_diff)
             .select("PostID", F.col("TotalEngagement").alias("stored_total"),
                     new_total.alias("new_total"), changed.alias("changed_columns")))
-
-
-def warehouse_snapshot_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The stored warehouse tables of a folder of ``loaded_*`` tables, by table name."""
-    return {name: _snapshot(spark, tables_dir, name) for name in SNAPSHOT_NAMES}
-

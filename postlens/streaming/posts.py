@@ -46,30 +46,37 @@ def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: in
 
 def _first_line_function(order: str = ORDER):
     """The state function: emit a post's first valid line once, then drop its later
-    lines. Built as a closure so that executors receive it by value."""
+    lines. Only one line is held at a time, however many a post has in a batch.
+    Built as a closure so that executors receive it by value."""
 
     def first_line(key: tuple, batches: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             return
-        rows = pd.concat(list(batches), ignore_index=True)
+        first = None
+        for rows in batches:
+            row = rows.loc[[rows[order].idxmin()]]
+            if first is None or row[order].iloc[0] < first[order].iloc[0]:
+                first = row
         state.update((True,))
-        yield rows.loc[[rows[order].idxmin()]]
+        yield first
 
     return first_line
 
 
-def dedupe_stream(spark: SparkSession, source_dir: str, sink_dir: str,
-                  checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def dedupe_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
+                  available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start the de-duplicating stream from ``source_dir`` into the ``sink_dir``
     Parquet sink (exactly once, through the file sink's commit log)."""
-    typed = read_export_stream(spark, source_dir)
+    typed = read_export_stream(spark, source_dir, files_per_batch)
     valid = (typed.withColumn("upload_date", parse_timestamp("upload_date"))
              .where(F.col("upload_date").isNotNull())
              .select(*DEDUPED_SCHEMA.fieldNames()))
-    firsts = valid.groupBy("post_id").applyInPandasWithState(
-        _first_line_function(), DEDUPED_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    # Times pass through pandas as text: its own cannot hold years after 2262.
+    as_text = valid.withColumn("upload_date", F.col("upload_date").cast("string"))
+    firsts = (as_text.groupBy("post_id").applyInPandasWithState(
+        _first_line_function(), as_text.schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("upload_date", F.col("upload_date").cast("timestamp_ntz")))
     writer = (firsts.writeStream.format("parquet").option("path", sink_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
