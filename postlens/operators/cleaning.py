@@ -105,14 +105,16 @@ def rejected_lines(raw: DataFrame, order: str = ORDER) -> DataFrame:
     ``raw`` is the export as text. ``reason`` is ``invalid_date`` when the date does
     not parse, else ``duplicate`` when an earlier valid line has the same typed
     ``post_id`` (NULL, and any missing-value token, as one value); ``kept_line_no``
-    names the surviving line of a duplicate. The join to the kept lines is a plain
-    equi-join on a non-NULL key, so adaptive execution can split a hot key.
+    names the surviving line of a duplicate. Only ids with several valid lines are
+    joined, by a plain equi-join on a non-NULL key, so adaptive execution can split
+    a hot key.
     """
     key = F.coalesce(F.concat(F.lit("v"), null_if_missing("post_id")), F.lit("n"))
     flagged = (raw.withColumn("_valid", parse_timestamp(null_if_missing("upload_date")).isNotNull())
                .withColumn("_key", key))
     valid = flagged.where("_valid")
-    kept = valid.groupBy("_key").agg(F.min(order).alias("kept_line_no"))
+    kept = (valid.groupBy("_key").agg(F.min(order).alias("kept_line_no"), F.count(F.lit(1)).alias("_lines"))
+            .where("_lines > 1").drop("_lines"))
     invalid = (flagged.where(~F.col("_valid"))
                .withColumn("reason", F.lit("invalid_date"))
                .withColumn("kept_line_no", F.lit(None).cast("bigint")))

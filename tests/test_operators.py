@@ -117,6 +117,23 @@ def test_one_hot_example(spark):
     apply = spark.createDataFrame([("a",), ("b",), ("c",), ("new",)], "m string")
     got = [r["m_vec"] for r in features.one_hot_encode(apply, ["m"], fit_on=fit).collect()]
     assert got == [[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
+    for values in [["a", None], [None]]:  # one category or none: nothing is left to indicate
+        few = spark.createDataFrame([(v,) for v in values], "m string")
+        assert [r["m_vec"] for r in features.one_hot_encode(few, ["m"]).collect()] == [[]] * len(values)
+
+
+def test_saved_model_predicts_alike_and_takes_new_categories(spark, tmp_path):
+    rows = [(i, float(i % 7), 1.0, 2.0, float(i), "ab"[i % 2], f"c{i % 5}", "t", float(i % 2)) for i in range(60)]
+    schema = ("line_no long, caption_length double, hashtags_count double, reach double, impressions double, "
+              "media_type string, content_category string, traffic_source string, engagement_rate double")
+    df = spark.createDataFrame(rows, schema)
+    model = models.fit_regressor(df, num_trees=3)
+    model.save(str(tmp_path / "model"))
+    unseen = df.unionByName(spark.createDataFrame([(99, 1.0, 1.0, 2.0, 3.0, "new", None, "x", 0.0)], schema))
+    first, again = (sorted(models.predict(m, unseen).collect())
+                    for m in (model, models.PostModel.load(spark, str(tmp_path / "model"))))
+    assert first == again and len(first) == 61
+    assert all(abs(r.predicted_engagement_rate - r.engagement_rate) < 0.5 for r in first[:60])
 
 
 def test_regression_metrics_example(spark):
