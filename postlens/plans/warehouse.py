@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import loading
-from postlens.operators.conform import conform, to_int
-from postlens.plans.posts import PostRun, _run, processed_path
+from postlens.functions import year_month
+from postlens.operators import kpis, loading
+from postlens.operators.conform import conform, conform_column, to_float
+from postlens.operators.quality import validate_not_null
+from postlens.operators.star import lookup_key, time_dim
+from postlens.plans.posts import PostRun, _run, posts_with, processed_path
 from postlens.plans.star import StarRun
-from postlens.schema import (CONTENT_DIM, MEDIA_DIM, ORDER, POST_FACT,
+from postlens.schema import (CONTENT_ATTRIBUTES, CONTENT_DIM, FACT_COLUMNS, FACT_NULLABLE, MEDIA_DIM, ORDER, POST_FACT,
                              SNAPSHOT_NAMES, TABLES_BY_NAME, TIME_DIM, TRAFFIC_DIM,
                              WAREHOUSE_TABLES)
 from postlens.session import materialize, stored, table_path
@@ -80,7 +83,6 @@ def load_tables(spark: SparkSession, batches: dict[str, DataFrame],
 def load_warehouse(spark: SparkSession, export_path: str, warehouse: Warehouse) -> DataFrame:
     """Build the star from the export and load it into ``warehouse``."""
     run = StarRun(PostRun(spark, export_path))
-    from postlens.operators.quality import validate_not_null
     validate_not_null(run.fact)
     return load_tables(spark, conformed_star(run), warehouse)
 
@@ -128,16 +130,20 @@ _DIM_LABEL = {CONTENT_DIM.name: "content_dim", MEDIA_DIM.name: "media_dim",
               TRAFFIC_DIM.name: "traffic_dim"}
 
 
-def continued_keys(batches: dict[str, DataFrame],
-                   stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per keyed dimension: ``attrs, key, status, _order`` for every new value."""
-    out = {}
-    for spec in (CONTENT_DIM, MEDIA_DIM, TRAFFIC_DIM):
-        attrs = _DIM_ATTRS[spec.name]
-        values = batches[spec.name].select(*attrs, _ORDER)
-        out[spec.name] = materialize(loading.continue_keys(values, stored[spec.name], attrs,
-                                                           spec.key, _ORDER))
-    return out
+def with_dimension_values(posts: DataFrame) -> DataFrame:
+    """``posts`` with the attributes of the dimensions as the warehouse stores them."""
+    return posts.withColumns({name: conform_column(F.col(spec.source[name]), kind, spec.max_chars.get(name))
+                              for spec in (CONTENT_DIM, TRAFFIC_DIM) for name, kind in spec.columns
+                              if name != spec.key})
+
+
+def continued_keys(posts: DataFrame, known: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per keyed dimension: ``attrs, key, status, _order`` for every value of the posts
+    (which hold the dimensions' attributes), keyed against the ``known`` rows."""
+    numbered = posts.withColumn(_ORDER, F.col(ORDER))
+    return {name: stored(loading.continue_keys(numbered.select(*attrs, _ORDER), known[name], attrs,
+                                               TABLES_BY_NAME[name].key, _ORDER))
+            for name, attrs in _DIM_ATTRS.items()}
 
 
 def continue_dimension_keys_report(keys: dict[str, DataFrame]) -> DataFrame:
@@ -159,68 +165,86 @@ def continue_dimension_keys_report(keys: dict[str, DataFrame]) -> DataFrame:
 def continue_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New dimension values keyed against the stored dimensions: stored values keep
     their keys, new values continue after the highest stored key."""
-    run = StarRun(_run(spark, tables_dir))
-    batches = conformed_star(run)
-    stored = {name: spark.read.parquet(table_path(tables_dir, SNAPSHOT_NAMES[name]))
-              for name in _DIM_ATTRS}
-    return continue_dimension_keys_report(continued_keys(batches, stored))
+    posts = posts_with(spark, tables_dir, *CONTENT_ATTRIBUTES, "traffic_source")
+    known = {name: _snapshot(spark, tables_dir, name) for name in _DIM_ATTRS}
+    return continue_dimension_keys_report(continued_keys(with_dimension_values(posts), known))
+
+
+def continued_star(posts: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The star of KPI posts on top of the stored one: posts keyed by the stored and the
+    continued dimension keys, and the dimension rows to add."""
+    valued = with_dimension_values(posts)
+    keys = continued_keys(valued, {name: warehouse.read(name) for name in _DIM_ATTRS})
+    for name, missing in [(CONTENT_DIM.name, None), (MEDIA_DIM.name, 0), (TRAFFIC_DIM.name, 0)]:
+        key = TABLES_BY_NAME[name].key
+        valued = lookup_key(valued, keys[name].select(*_DIM_ATTRS[name], key), _DIM_ATTRS[name], key, missing)
+    keyed = valued.select(*posts.columns, *[F.col(TABLES_BY_NAME[n].key).alias(TABLES_BY_NAME[n].source[
+        TABLES_BY_NAME[n].key]) for n in _DIM_ATTRS])
+    times = conform(time_dim(posts), TIME_DIM, keep=(F.col("upload_date").alias(_ORDER),))
+    return materialize(keyed), {TIME_DIM.name: times, **{n: rows.where("status = 'new'") for n, rows in keys.items()}}
 
 
 def incremental_warehouse_load(spark: SparkSession, export_path: str,
                                warehouse: Warehouse) -> DataFrame:
     """Load a new export keeping stored dimension keys: new dimension values are
     appended with continued keys and facts are keyed through them."""
-    run = StarRun(PostRun(spark, export_path))
     warehouse.create_missing()
-    batches = conformed_star(run)
-    stored = {name: warehouse.read(name) for name in _DIM_ATTRS}
-    keys = continued_keys(batches, stored)
-
-    kpi = run.posts.kpi
-    # Key each post through its conformed attributes.
-    attrs_df = kpi.select(
-        F.col(ORDER),
-        F.substring("media_type", 1, 50).alias("MediaType"),
-        F.substring("content_category", 1, 50).alias("ContentCategory"),
-        to_int(F.col("caption_length")).alias("CaptionLength"),
-        to_int(F.col("hashtags_count")).alias("HashtagsCount"),
-        F.substring("traffic_source", 1, 100).alias("TrafficSource"))
-    content_keys = keys[CONTENT_DIM.name].select(*_DIM_ATTRS[CONTENT_DIM.name],
-                                                 F.col("ContentID").alias("_content"))
-    media_keys = keys[MEDIA_DIM.name].select("MediaType", F.col("MediaID").alias("_media"))
-    traffic_keys = keys[TRAFFIC_DIM.name].select("TrafficSource",
-                                                 F.col("TrafficID").alias("_traffic"))
-
-    def lookup(left, right, attrs):
-        cond = None
-        for a in attrs:
-            t = left[a].eqNullSafe(right[a])
-            cond = t if cond is None else cond & t
-        return left.join(right, cond, "left").drop(*[right[a] for a in attrs])
-
-    post_keys = lookup(attrs_df, content_keys, _DIM_ATTRS[CONTENT_DIM.name])
-    post_keys = lookup(post_keys, media_keys, ["MediaType"])
-    post_keys = lookup(post_keys, traffic_keys, ["TrafficSource"])
-    post_keys = post_keys.select(ORDER, "_content", "_media", "_traffic")
-    rekeyed = (run.keyed.drop("content_id", "media_id", "traffic_id")
-               .join(post_keys, ORDER, "left")
-               .withColumnRenamed("_content", "content_id")
-               .withColumn("media_id", F.coalesce("_media", F.lit(0).cast("bigint")))
-               .withColumn("traffic_id", F.coalesce("_traffic", F.lit(0).cast("bigint")))
-               .drop("_media", "_traffic"))
-
-    new_batches = {
-        TIME_DIM.name: batches[TIME_DIM.name],
-        CONTENT_DIM.name: keys[CONTENT_DIM.name].where("status = 'new'"),
-        MEDIA_DIM.name: keys[MEDIA_DIM.name].where("status = 'new'"),
-        TRAFFIC_DIM.name: keys[TRAFFIC_DIM.name].where("status = 'new'"),
-        POST_FACT.name: conform(rekeyed, POST_FACT, keep=(F.col(ORDER).alias(_ORDER),)),
-    }
-    report = load_tables(spark, new_batches, warehouse)
+    keyed, dimensions = continued_star(PostRun(spark, export_path).kpi, warehouse)
+    fact = conform(keyed, POST_FACT, keep=(F.col(ORDER).alias(_ORDER),))
+    report = load_tables(spark, {**dimensions, POST_FACT.name: fact}, warehouse)
     return report.select("table_name", "rows_before", "rows_inserted", "rows_rejected",
                          "rows_after")
 
 
+def with_attributes(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Stored facts with the attributes their keys lead to, NULL where a key leads nowhere."""
+    read = {CONTENT_DIM.name: ["ContentCategory", "CaptionLength", "HashtagsCount"],
+            MEDIA_DIM.name: ["MediaType"], TRAFFIC_DIM.name: ["TrafficSource"]}
+    out = fact.drop("TrafficSource")
+    for name, attrs in read.items():
+        key = TABLES_BY_NAME[name].key
+        out = out.join(warehouse.read(name).select(key, *attrs), key, "left")
+    return out
+
+
+def with_current_kpis(fact: DataFrame) -> DataFrame:
+    """``fact`` with growth, high-engagement flag and media mean computed anew over all its
+    rows. Months without a usable total count as 0; facts without a date have no growth."""
+    kept = [c for c in fact.columns if c not in ("EngagementGrowthRate", "HighEngagementFlag", "AvgEngagementByMedia")]
+    total = F.col("TotalEngagement").cast("bigint")
+    posts = fact.select(*kept, total.alias("total_engagement"), year_month("UploadDate").alias("year_month"))
+    monthly = kpis.monthly_engagement(posts.where("year_month IS NOT NULL")).fillna(0, ["total_engagement"])
+    posts = kpis.with_growth(posts, kpis.engagement_growth(monthly))
+    posts = kpis.with_mean_by(kpis.with_high_engagement_flag(posts), "MediaType")
+    return posts.select(*kept, to_float(F.col("engagement_growth_rate")).alias("EngagementGrowthRate"),
+                        F.col("high_engagement_flag").cast("tinyint").alias("HighEngagementFlag"),
+                        to_float(F.col("avg_engagement_by_media")).alias("AvgEngagementByMedia"))
+
+
+def refresh_warehouse(spark: SparkSession, export_path: str, warehouse: Warehouse) -> DataFrame:
+    """Bring the warehouse up to date with a new export and return its posts with their attributes.
+
+    New dimension values are appended with continued keys, a post's new values
+    replace its stored ones, and the KPIs that compare posts are computed anew over
+    all stored posts. The new facts are validated before anything is written; the
+    fact is swapped in last, so a rerun after a stop completes the work and a
+    second run changes nothing.
+    """
+    warehouse.create_missing()
+    keyed, dimensions = continued_star(PostRun(spark, export_path).kpi, warehouse)
+    validate_not_null(keyed.select(*FACT_COLUMNS), FACT_NULLABLE)
+    load_tables(spark, dimensions, warehouse)
+    batch = conform(keyed, POST_FACT, keep=(F.col(ORDER).alias(_ORDER),))
+    merged = loading.upsert(batch, warehouse.read(POST_FACT.name), POST_FACT.key, _ORDER)
+    named = merged.withColumn("_source", F.col("TrafficSource"))
+    current = materialize(with_current_kpis(with_attributes(named, warehouse)))
+    warehouse.replace(POST_FACT.name, current.drop("TrafficSource").withColumnRenamed("_source", "TrafficSource"))
+    return current.select("PostID", "UploadDate", "MediaType", "ContentCategory", "CaptionLength", "HashtagsCount",
+                          "TrafficSource", "Likes", "Comments", "Shares", "Saves", "Reach", "Impressions",
+                          "FollowersGained", "EngagementRate", "TotalEngagement", "EngagementGrowthRate",
+                          "HighEngagementFlag", "AvgEngagementByMedia")
+
+
 def consolidate_dimension_keys(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Merge dimension rows that repeat another row's attributes under a larger key.
 

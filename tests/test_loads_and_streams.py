@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from postlens.plans import posts, warehouse
 from postlens.schema import EXPORT_COLUMNS, WAREHOUSE_TABLES
 from postlens.sources.export import EXPORT_TEXT_SCHEMA
@@ -9,9 +11,9 @@ from postlens.sources.warehouse import Warehouse
 from postlens.streaming.posts import dedupe_stream
 
 
-def _export(spark, lines):
+def _export(spark, lines, media="reel"):
     """Made-up export lines: (line_no, post_id, upload_date, likes); the other values are alike."""
-    same = {"media_type": "reel", "traffic_source": "explore", "content_category": "3d art"}
+    same = {"media_type": media, "traffic_source": "explore", "content_category": "3d art"}
     rows = [tuple({"line_no": n, "post_id": p, "upload_date": d, "likes": x, **same}.get(c, "1") for c in EXPORT_COLUMNS)
             for n, p, d, x in lines]
     return spark.createDataFrame(rows, EXPORT_TEXT_SCHEMA)
@@ -32,6 +34,50 @@ def test_load_creates_tables_and_never_changes_stored_rows(spark, tmp_path):
     assert fact == {"a": 10, "b": 20, "c": 30}
 
 
+def _two_exports(spark, tmp_path):
+    """A warehouse loaded from one export, and the path of the next, made up for the test."""
+    store = Warehouse(spark, str(tmp_path / "warehouse"))
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    _export(spark, [(1, "a", "2025-01-05", "10"), (2, "b", "2025-01-06", "20")]).write.parquet(first)
+    _export(spark, [(1, "a", "2025-02-05", "99"), (2, "c", "2025-02-06", "30")], "photo").write.parquet(second)
+    warehouse.load_warehouse(spark, first, store)
+    return store, second
+
+
+def test_incremental_load_continues_dimension_keys(spark, tmp_path):
+    store, second = _two_exports(spark, tmp_path)
+    added = {r.table_name: r.rows_inserted for r in warehouse.incremental_warehouse_load(spark, second, store).collect()}
+    assert added == {"Time_Dim": 2, "Content_Dim": 1, "Media_Dim": 1, "Traffic_Dim": 0, "Post_Fact": 1}
+    fact = {r.PostID: (r.Likes, r.ContentID, r.MediaID, r.TrafficID) for r in store.read("Post_Fact").collect()}
+    assert fact == {"a": (10, 1, 1, 1), "b": (20, 1, 1, 1), "c": (30, 2, 2, 1)}
+    assert {(r.MediaID, r.MediaType) for r in store.read("Media_Dim").collect()} == {(1, "Reel"), (2, "Photo")}
+    again = warehouse.incremental_warehouse_load(spark, second, store).collect()
+    assert all(r.rows_inserted == 0 for r in again)
+
+
+def test_refresh_replaces_posts_and_compares_all_of_them(spark, tmp_path):
+    store, second = _two_exports(spark, tmp_path)
+    for _ in range(2):  # a second run changes nothing
+        rows = {r.PostID: r for r in warehouse.refresh_warehouse(spark, second, store).collect()}
+        got = {p: (r.MediaType, r.TrafficSource, r.TotalEngagement, r.HighEngagementFlag, r.AvgEngagementByMedia)
+               for p, r in rows.items()}
+        assert got == {"a": ("Photo", "Explore", 102, 1, 67.5), "b": ("Reel", "Explore", 23, 0, 23.0),
+                       "c": ("Photo", "Explore", 33, 0, 67.5)}
+        assert rows["b"].EngagementGrowthRate is None
+        assert abs(rows["a"].EngagementGrowthRate - (135 / 23 - 1)) < 1e-6
+        assert store.counts() == {"Time_Dim": 4, "Content_Dim": 2, "Media_Dim": 2, "Traffic_Dim": 1, "Post_Fact": 3}
+
+
+def test_refresh_with_an_invalid_fact_changes_nothing(spark, tmp_path):
+    store, _ = _two_exports(spark, tmp_path)
+    before = store.counts()
+    bad = str(tmp_path / "bad")
+    _export(spark, [(1, None, "2025-03-05", "5")], "story").write.parquet(bad)
+    with pytest.raises(ValueError, match="post_id"):
+        warehouse.refresh_warehouse(spark, bad, store)
+    assert store.counts() == before
+
+
 def test_repeated_dimension_rows_are_merged(spark, tmp_path):
     store = Warehouse(spark, str(tmp_path / "warehouse"))
     store.create_missing()
