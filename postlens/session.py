@@ -48,6 +48,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return _join(tables_dir, f"{name}.parquet")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), named
+
+
 def _join(base: str, leaf: str) -> str:
     if ":" in base:
         return base.rstrip("/") + "/" + leaf

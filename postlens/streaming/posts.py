@@ -5,7 +5,7 @@ progress and state in a checkpoint folder, so it can be stopped and restarted
 at any point without emitting a line twice or skipping one.
 
 * ``dedupe_stream`` keeps the first line with a valid date per ``post_id`` in a
-  Parquet sink. The seen ``post_id`` values live in the state store; within one
+  Parquet sink. The first line of each post lives in the state store; within one
   micro-batch the smallest ``line_no`` wins.
 * ``monthly_engagement_stream`` reads that sink as a stream and keeps running
   monthly totals in its state (there are at most twelve keys per year).
@@ -15,18 +15,17 @@ at any point without emitting a line twice or skipping one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from postlens.functions import parse_timestamp, year_month
 from postlens.schema import CATEGORY_COLUMNS, ENGAGEMENT_PARTS, NUMERIC_COLUMNS, ORDER
+from postlens.session import file_system
 from postlens.sources.export import EXPORT_TEXT_SCHEMA, type_export
 
 DEDUPED_SCHEMA = StructType(
@@ -34,7 +33,6 @@ DEDUPED_SCHEMA = StructType(
      StructField("upload_date", TimestampNTZType())]
     + [StructField(c, StringType()) for c in CATEGORY_COLUMNS]
     + [StructField(c, DoubleType()) for c in NUMERIC_COLUMNS])
-_STATE_SCHEMA = StructType([StructField("emitted", BooleanType())])
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -44,41 +42,49 @@ def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: in
     return type_export(raw)
 
 
-def _first_line_function(order: str = ORDER):
-    """The state function: emit a post's first valid line once, then drop its later
-    lines. Only one line is held at a time, however many a post has in a batch.
-    Built as a closure so that executors receive it by value."""
+def _once_writer(spark: SparkSession, sink_dir: str):
+    """A foreachBatch sink that adds each micro-batch to a Parquet folder exactly once.
 
-    def first_line(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        first = None
-        for rows in batches:
-            row = rows.loc[[rows[order].idxmin()]]
-            if first is None or row[order].iloc[0] < first[order].iloc[0]:
-                first = row
-        state.update((True,))
-        yield first
+    A batch is written aside, then its files move in under names made of batch and
+    partition. A replayed batch gives the same rows per partition, so names that
+    exist are left alone, and streams that read the folder see no file twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        aside = f"{sink_dir}/_batches/{uuid.uuid4().hex}"
+        batch.write.parquet(aside)
+        fs, folder = file_system(spark, aside)
+        for status in fs.listStatus(folder):
+            source = status.getPath()
+            if source.getName().startswith("part-"):
+                partition = source.getName().split("-")[1]
+                _, target = file_system(spark, f"{sink_dir}/batch-{batch_id:08d}-{partition}.parquet")
+                if not fs.exists(target) and not fs.rename(source, target):
+                    raise OSError(f"cannot move {source} to {target}")
+        time.sleep(0.002)  # the next batch starts in a later millisecond, which tells them apart
 
-    return first_line
+    return write
 
 
 def dedupe_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                   available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Start the de-duplicating stream from ``source_dir`` into the ``sink_dir``
-    Parquet sink (exactly once, through the file sink's commit log)."""
+    """Start the de-duplicating stream from ``source_dir`` into the Parquet folder
+    ``sink_dir``, each line exactly once.
+
+    A running aggregate holds each post's first line and the times of the first and
+    the latest batch that had the post; a post is new where the two are equal. A
+    batch's time is part of the stream's log, so a replay gives the same rows.
+    """
     typed = read_export_stream(spark, source_dir, files_per_batch)
     valid = (typed.withColumn("upload_date", parse_timestamp("upload_date"))
-             .where(F.col("upload_date").isNotNull())
-             .select(*DEDUPED_SCHEMA.fieldNames()))
-    # Times pass through pandas as text: its own cannot hold years after 2262.
-    as_text = valid.withColumn("upload_date", F.col("upload_date").cast("string"))
-    firsts = (as_text.groupBy("post_id").applyInPandasWithState(
-        _first_line_function(), as_text.schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("upload_date", F.col("upload_date").cast("timestamp_ntz")))
-    writer = (firsts.writeStream.format("parquet").option("path", sink_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+             .where(F.col("upload_date").isNotNull()).withColumn("_batch", F.current_timestamp()))
+    names = DEDUPED_SCHEMA.fieldNames()
+    line = F.struct(*[n for n in names if n != "post_id"])  # starts with the line number
+    firsts = (valid.groupBy("post_id")
+              .agg(F.min(line).alias("_line"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
+              .where("_first = _latest").select("post_id", "_line.*").select(*names))
+    writer = (firsts.writeStream.foreachBatch(_once_writer(spark, sink_dir))
+              .option("checkpointLocation", checkpoint_dir).outputMode("update"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -133,9 +139,9 @@ def daily_posts_stream(spark: SparkSession, deduped_dir: str, result_dir: str,
     posts = spark.readStream.schema(DEDUPED_SCHEMA).parquet(deduped_dir)
     # The zone-less upload time is read as UTC, so that days start at its midnight.
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("upload_date")))
+    uploaded = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("upload_date")))
     day = F.date_from_unix_date((F.unix_seconds("_day.start") / 86400).cast("int"))
-    daily = (posts.withColumn("_time", time)
+    daily = (posts.withColumn("_time", uploaded)
              .withWatermark("_time", lateness)
              .groupBy(F.window("_time", "1 day").alias("_day"))
              .agg(F.count(F.lit(1)).alias("posts"))

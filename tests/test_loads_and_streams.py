@@ -8,7 +8,8 @@ from postlens.plans import posts, warehouse
 from postlens.schema import EXPORT_COLUMNS, WAREHOUSE_TABLES
 from postlens.sources.export import EXPORT_TEXT_SCHEMA
 from postlens.sources.warehouse import Warehouse
-from postlens.streaming.posts import dedupe_stream
+from postlens.streaming.posts import (daily_posts_stream, dedupe_stream, latest_per_key,
+                                      monthly_engagement_stream)
 
 
 def _export(spark, lines, media="reel"):
@@ -110,5 +111,29 @@ def test_stream_keeps_first_lines_over_restarts(spark, tmp_path):
     for lines in sittings:
         _export(spark, lines).coalesce(1).write.mode("append").parquet(source)
         dedupe_stream(spark, source, sink, state).awaitTermination()
-    got = sorted((r.line_no, r.post_id, r.upload_date.year) for r in spark.read.parquet(sink).collect())
-    assert got == [(2, "a", 9999), (4, None, 2025), (7, "b", 2025)]
+    def held():
+        return sorted((r.line_no, r.post_id, r.upload_date.year) for r in spark.read.parquet(sink).collect())
+
+    assert held() == [(2, "a", 9999), (4, None, 2025), (7, "b", 2025)]
+    files = sorted(p.name for p in (tmp_path / "sink").glob("*.parquet"))
+    for last in (tmp_path / "state" / "commits").glob("*1*"):  # as if it stopped before the second batch was noted
+        last.unlink()
+    dedupe_stream(spark, source, sink, state).awaitTermination()
+    assert held() == [(2, "a", 9999), (4, None, 2025), (7, "b", 2025)]
+    assert files == sorted(p.name for p in (tmp_path / "sink").glob("*.parquet"))
+
+
+def test_running_totals_continue_over_restarts_and_late_lines(spark, tmp_path):
+    source, sink, state = (str(tmp_path / n) for n in ("source", "sink", "state"))
+    # the second sitting brings one line that is 47 hours late and one that is over a week late
+    sittings = [[(1, "a", "2025-01-10 23:30:00", "1")], [(2, "b", "2025-01-09 00:30:00", "2"), (3, "c", "2025-01-01", "3")],
+                [(4, "d", "2025-02-01", "4")]]
+    for lines in sittings:
+        _export(spark, lines).coalesce(1).write.mode("append").parquet(source)
+        dedupe_stream(spark, source, sink, state).awaitTermination()
+        monthly_engagement_stream(spark, sink, f"{state}-months", f"{state}-m").awaitTermination()
+        daily_posts_stream(spark, sink, f"{state}-days", f"{state}-d").awaitTermination()
+    months = latest_per_key(spark, f"{state}-months", ["year_month"]).collect()
+    assert {(r.year_month, r.posts, r.total_engagement) for r in months} == {("2025-01", 3, 15.0), ("2025-02", 1, 7.0)}
+    days = {str(r.upload_day): r.posts for r in latest_per_key(spark, f"{state}-days", ["upload_day"]).collect()}
+    assert days == {"2025-01-10": 1, "2025-01-09": 1, "2025-02-01": 1}
