@@ -9,6 +9,22 @@ from postlens.llm.toxicity import fit_toxicity_index, score_toxicity
 from tests.llm.rows import ODD_TEXTS, documents
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ein", "ver"], "cc": ["é", "ou", "eau", "ç"]}
+FOREIGN = [  # paragraphs made up for the tests
+    "В небольшом городе на берегу реки жил старый часовщик. Каждое утро он открывал свою мастерскую, ставил ча"
+    "йник и садился к окну. Соседи приносили ему сломанные часы, а вместе с ними рассказывали новости о погоде"
+    ", урожае и детях, которые уехали учиться в столицу.",
+    "川のほとりの小さな町に、年老いた時計職人が住んでいました。毎朝、彼は店を開け、やかんを火にかけ、窓辺に座りました。近所の"
+    "人々は壊れた時計を持ってきて、天気や収穫、都会へ出て行った子供たちの話をしていきました。",
+    "في بلدة صغيرة على ضفة النهر عاش صانع ساعات عجوز. كان يفتح ورشته كل صباح ويضع إبريق الشاي على النار ويجلس "
+    "قرب النافذة. وكان الجيران يحضرون إليه ساعاتهم المعطلة ويحكون له أخبار الطقس والحصاد والأطفال الذين سافروا"
+    " للدراسة في العاصمة.",
+    "W małym miasteczku nad brzegiem rzeki mieszkał stary zegarmistrz. Każdego ranka otwierał swój warsztat, s"
+    "tawiał czajnik i siadał przy oknie. Sąsiedzi przynosili mu zepsute zegarki, a przy okazji opowiadali nowi"
+    "ny o pogodzie, zbiorach i dzieciach, które wyjechały na studia do stolicy.",
+    "Pienessä kaupungissa joen rannalla asui vanha kelloseppä. Joka aamu hän avasi verstaansa, pani kahvipannu"
+    "n tulelle ja istuutui ikkunan ääreen. Naapurit toivat hänelle rikkinäisiä kelloja ja kertoivat samalla uu"
+    "tisia säästä, sadosta ja lapsista, jotka olivat lähteneet pääkaupunkiin opiskelemaan.",
+]
 
 
 def text(rng, lang, n=60):
@@ -32,6 +48,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(docs, none, ["doc_id"]).collect()} == {"und"}
 
 
+def test_unlearned_languages_are_rejected(spark):
+    rng = random.Random(3)
+    rows = [(i, text(rng, lang, rng.choice([5, 20, 60, 300])), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 100)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    known = [text(rng, lang, n) for n in (5, 20, 60, 300) for lang in ["aa", "bb", "cc"] * 5]
+    found = identify_languages(documents(spark, [*known, *FOREIGN]), model, ["doc_id"]).collect()
+    assert {r.doc_id for r in found if r.rejected} == set(range(len(known), len(known) + len(FOREIGN)))
+
+
 def test_toxicity(spark):
     rng = random.Random(4)
     bad = ["grobian", "grobianisch", "schuft", "schuftig"]  # stand-ins for insults
