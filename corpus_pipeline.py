@@ -17,7 +17,7 @@ from postlens.llm.language import fit_language_model, identify_languages
 from postlens.llm.packing import pack_documents
 from postlens.llm.secrets import redact_secrets
 from postlens.llm.simhash import simhash_groups
-from postlens.session import new_run_dir
+from postlens.session import new_run_dir, stored
 
 ROW = "row number"
 
@@ -25,9 +25,10 @@ ROW = "row number"
 def _numbered(docs: DataFrame) -> DataFrame:
     """Documents with a number for each row, since ids may be missing or repeated.
 
-    The numbers follow the files' order, so every read of the stage's input gives the same.
+    They are stored with their numbers: another read of the input may be cut into other
+    partitions, and would number the rows differently.
     """
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
