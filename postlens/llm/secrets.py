@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +24,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 # parts of a credential that say little alone
 _USER = re.compile(r"(?<![A-Za-z0-9_])(?:user(?:name)?|login|account(?:_id)?|client_id)[\"']?\x20?[:=]\x20?[\"']?"
-                   r"([A-Za-z0-9_.@-]{3,64})", re.IGNORECASE | re.ASCII)
-_KEY_LIKE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
-_ENDPOINT = re.compile(r"(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|s3|amqp)://[^\s\"'<>]{3,200}")
+                   r"([A-Za-z0-9_.@-]{3,})", re.IGNORECASE | re.ASCII)
+_KEY_LIKE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])")
+_ENDPOINT = re.compile(r"(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|s3|amqp)://[^\s\"'<>]{3,}")
 
 
 def _random_looking(word: str) -> bool:
@@ -36,16 +37,22 @@ def _random_looking(word: str) -> bool:
     return -sum(c / n * math.log2(c / n) for c in counts) >= 3.5
 
 
+def _reach(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts in order, and the furthest end up to each."""
+    found = sorted(s[1:3] for s in spans)
+    return [a for a, _ in found], list(accumulate((b for _, b in found), max))
+
+
 def _linked(text: str, sure: list[Span], scope: int) -> list[Span]:
     """Weak parts that lie within ``scope`` code points of an identifier and a secret.
 
     An interval join inside the text: identifiers, secrets and endpoints are
-    points on one line, and a weak part counts when both an identifier and a
-    secret other than itself lie in its scope.
+    spans on one line, and a weak part counts when both an identifier and a
+    secret other than itself lie in its scope, however long they are.
     """
     users = [("linked_user", m.start(1), m.end(1), 0.6) for m in _USER.finditer(text)] if "=" in text or ":" in text else []
-    names = sorted([s[1] for s in sure if s[0] == "access"] + [s[1] for s in users])
-    if not names:
+    names = _reach([s for s in sure if s[0] == "access"] + users)
+    if not names[0]:
         return []
     taken = sorted((s[1], s[2]) for s in sure + users)
     starts = [t[0] for t in taken]
@@ -54,16 +61,16 @@ def _linked(text: str, sure: list[Span], scope: int) -> list[Span]:
         i = bisect_left(starts, b)
         return i == 0 or max(t[1] for t in taken[max(0, i - 3):i]) <= a
 
-    def near(points: list[int], at: int) -> bool:
-        i = bisect_left(points, at - scope)
-        return i < len(points) and points[i] <= at + scope
+    def near(spans: tuple[list[int], list[int]], a: int, b: int) -> bool:
+        i = bisect_right(spans[0], b + scope)
+        return i > 0 and spans[1][i - 1] >= a - scope
 
     keys = [("linked_secret", m.start(), m.end(), 0.7) for m in _KEY_LIKE.finditer(text)
-            if near(names, m.start()) and free(*m.span()) and _random_looking(m[0])]
-    secrets = sorted([s[1] for s in sure if s[0] != "access"] + [s[1] for s in keys])
+            if near(names, *m.span()) and free(*m.span()) and _random_looking(m[0])]
+    secrets = _reach([s for s in sure if s[0] != "access"] + keys)
     ends = [("linked_endpoint", m.start(), m.end(), 0.6) for m in _ENDPOINT.finditer(text)
-            if near(names, m.start()) and near(secrets, m.start())] if "://" in text else []
-    return keys + [s for s in users if near(secrets, s[1])] + ends
+            if near(names, *m.span()) and near(secrets, *m.span())] if "://" in text else []
+    return keys + [s for s in users if near(secrets, s[1], s[2])] + ends
 
 
 def find_secrets(text: str, scope: int = 300) -> list[Span]:
