@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import SLICE_CHARS, map_texts, slices
 from postlens.llm.language import _GAPPED, sample_rows
 
-#: Lengths in bytes of the word beginnings that are terms.
+#: Lengths in bytes of the word beginnings that are terms; shorter words are terms as a whole.
 PREFIXES = range(4, 9)
 #: Examples in a block of the index, and neighbours that vote.
-BLOCK, NEIGHBOURS = 64, 16
-#: A term joins the index if the label depends on it this clearly: chi-square with one degree of freedom.
-MIN_CHI_SQUARE, MIN_TEXTS = 24.0, 3
+BLOCK, NEIGHBOURS = 256, 16
+#: Terms in more than this share of the examples have whole rows instead of lists.
+FREQUENT = 1 / 16
 
 #: What examples without any term weigh against the neighbours; one at a right angle weighs about 1.
 FAR_VOTES = 3.0
@@ -33,7 +33,7 @@ def _letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _terms(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and values (the bytes as one number) of the words' first bytes, for each length of ``PREFIXES``."""
+    """Positions and values (the bytes as one number) of short words, and of longer ones' beginnings by length."""
     for start in range(1, len(data), 4 * SLICE_CHARS):
         end = min(len(data), start + 4 * SLICE_CHARS)
         at = np.flatnonzero((data[start:end] != 32) & (data[start - 1:end - 1] == 32)) + start
@@ -41,6 +41,8 @@ def _terms(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for i in range(PREFIXES[-1]):
             letter = data[at + i]
             inside = letter != 32
+            if 0 < i < PREFIXES[0]:
+                yield at[~inside], value[~inside]
             at, value = at[inside], value[inside] | letter[inside].astype(np.uint64) << np.uint64(8 * i)
             if i + 1 in PREFIXES:
                 yield at, value
@@ -50,26 +52,51 @@ def _mark(terms: np.ndarray) -> np.ndarray:
     return (terms * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
+class Postings:
+    """Weights of all terms in all examples: lists for rare terms, whole rows in blocks with their maxima for others."""
+
+    def __init__(self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_terms: int, n_examples: int) -> None:
+        self.width = -(-n_examples // BLOCK) * BLOCK
+        frequent = np.flatnonzero(np.bincount(terms, minlength=n_terms) > FREQUENT * n_examples)
+        self.row = np.full(n_terms, -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.whole = np.zeros((len(frequent), self.width))
+        often = self.row[terms] >= 0
+        self.whole[self.row[terms[often]], examples[often]] = weights[often]
+        self.tops = self.whole.reshape(len(frequent), self.width // BLOCK, BLOCK).max(axis=2)
+        rare = np.flatnonzero(~often)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self._examples, self._weights = examples[rare].astype(np.int32), weights[rare]
+        self._starts = np.r_[0, np.cumsum(np.bincount(terms[rare], minlength=n_terms))].astype(np.int64)
+
+    def rare(self, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """What the rare ones of the terms add to each example's product with the query."""
+        first, n = self._starts[terms], self._starts[terms + 1] - self._starts[terms]
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(self._examples[at], np.repeat(query, n) * self._weights[at], self.width)
+
+    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
+        """Whole rows of the terms."""
+        return np.stack([self.whole[self.row[t]] if self.row[t] >= 0 else self.rare(np.array([t]), np.ones(1))
+                         for t in terms])
+
+
 @dataclass
 class ToxicityIndex:
-    """TF-IDF vectors of labelled examples as posting rows by term, cut into blocks with their maxima."""
+    """TF-IDF vectors of labelled examples by term; terms that tell the labels apart weigh more."""
 
     terms: np.ndarray  # sorted
-    idf: np.ndarray
+    idf: np.ndarray  # times the weight for telling the labels apart
     keys: list  # of the examples
     toxic: np.ndarray
-    postings: np.ndarray  # terms x examples
+    postings: Postings
     empty_rate: float  # of toxic examples among those without any term
     calibration: tuple[float, float] = (1.0, 0.0)  # from vote shares to chances
     _seen: np.ndarray = field(init=False)
-    _tops: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
         self._seen = np.zeros(1 << 20, bool)
         self._seen[_mark(self.terms)] = True
-        pad = -self.postings.shape[1] % BLOCK
-        self.postings = np.pad(self.postings, ((0, 0), (0, pad)))
-        self._tops = self.postings.reshape(len(self.terms), self.postings.shape[1] // BLOCK, BLOCK).max(axis=2)
 
     def counts(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """(terms, how often) of each text, for terms of the index."""
@@ -95,12 +122,15 @@ class ToxicityIndex:
         """
         query = (1 + np.log(often)) * self.idf[terms]
         query /= np.linalg.norm(query)
-        allowed = query @ self._tops[terms]
+        rare, row = self.postings.rare(terms, query), self.postings.row[terms]
+        query, row = query[row >= 0], row[row >= 0]
+        allowed = rare.reshape(-1, BLOCK).max(axis=1) + query @ self.postings.tops[row]
         best, cosine = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-allowed, kind="stable"):
             if allowed[block] <= 0 or len(best) == NEIGHBOURS and allowed[block] <= cosine[-1]:
                 break
-            found = query @ self.postings[terms, block * BLOCK:(block + 1) * BLOCK]
+            part = slice(block * BLOCK, (block + 1) * BLOCK)
+            found = rare[part] + query @ self.postings.whole[row, part]
             best = np.r_[best, block * BLOCK + np.flatnonzero(found > 0)]
             cosine = np.r_[cosine, found[found > 0]]
             order = np.lexsort((best, -cosine))[:NEIGHBOURS]
@@ -167,27 +197,27 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
 
 def fit_toxicity_index(labelled: DataFrame, key: str = "doc_id", text_col: str = "text", label_col: str = "toxic", *,
-                       max_examples: int = 6000, max_terms: int = 1024) -> ToxicityIndex:
-    """Index at most about ``max_examples`` labelled texts by the terms that tell the labels apart.
+                       max_examples: int = 6000) -> ToxicityIndex:
+    """Index at most about ``max_examples`` labelled texts by all their terms.
 
-    Terms are the first four to eight bytes of lower-cased words, so inflected words share them. At
-    most ``max_terms`` are kept, the clearest first. Rows with a null key or
-    label teach nothing; null texts count as empty.
+    Terms are the first four to eight bytes of lower-cased words, so inflected words share them,
+    and shorter words. Each weighs more the more clearly the label depends on it (the logarithm of
+    its chi-square), so topics don't outweigh insults. Rows with a null key or label teach
+    nothing; null texts count as empty.
     """
     rows = labelled.where(F.col(key).isNotNull() & F.col(label_col).isNotNull())
     examples = sample_rows(rows, key, max_examples).select(
         F.col(key).alias("key"), (F.col(label_col) > 0).cast("int").alias("toxic"), F.col(text_col).alias("text"))
     sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     bad, good = float(sizes.get(1, 0)), float(sizes.get(0, 0))
-    t, c = F.col("toxic").cast("double"), F.col("clean").cast("double")
-    chi = (bad + good) * F.pow(t * good - c * bad, F.lit(2)) / ((t + c) * (bad + good - t - c + 0.5) * max(1.0, bad * good))
-    clearest = (_term_counts(examples).withColumn("chi", chi).where((chi >= MIN_CHI_SQUARE) & (t + c >= MIN_TEXTS))
-                .orderBy(F.desc("chi"), "term").limit(max_terms).collect())
-    clearest.sort(key=lambda r: r["term"] % (1 << 64))
-    terms = np.array([r["term"] for r in clearest], np.int64).view(np.uint64)
-    held = np.array([r["toxic"] + r["clean"] for r in clearest], float)
-    idf = np.log((1 + bad + good) / (1 + held)) + 1
-    index = ToxicityIndex(terms, idf, [], np.empty(0), np.zeros((len(terms), 0)), 0.0)
+    counted = _term_counts(examples).toArrow()
+    terms = counted["term"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    terms, t, c = terms[order], *(counted[x].to_numpy()[order].astype(float) for x in ("toxic", "clean"))
+    chi = (bad + good) * (t * good - c * bad) ** 2 / ((t + c) * (bad + good - t - c + 0.5) * max(1.0, bad * good))
+    idf = (np.log((1 + bad + good) / (1 + t + c)) + 1) * (0.01 + np.log1p(chi))
+    nothing = np.empty(0, np.int64)
+    index = ToxicityIndex(terms, idf, [], np.empty(0), Postings(nothing, nothing, np.empty(0), len(terms), 0), 0.0)
     key_type = labelled.schema[key].dataType.simpleString()
 
     def vectors(batch: pa.RecordBatch):
@@ -195,21 +225,27 @@ def fit_toxicity_index(labelled: DataFrame, key: str = "doc_id", text_col: str =
         for a, b in slices(texts):
             found = index.counts(texts[a:b])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[a:b], batch.column(1)[a:b], pa.array([f[0] for f in found], pa.list_(pa.int64())),
-                 pa.array([f[1] for f in found], pa.list_(pa.int64()))], ["key", "toxic", "terms", "often"])
+                [batch.column(0)[a:b], batch.column(1)[a:b], pa.array([f[0].tobytes() for f in found], pa.binary()),
+                 pa.array([f[1].tobytes() for f in found], pa.binary())], ["key", "toxic", "terms", "often"])
 
     rows = map_texts(examples, [F.col("key"), F.col("toxic"), F.col("text")],
-                     f"key {key_type}, toxic int, terms array<bigint>, often array<bigint>", lambda: vectors).collect()
+                     f"key {key_type}, toxic int, terms binary, often binary", lambda: vectors).collect()
     empty = [r["toxic"] for r in rows if not r["terms"]]
-    rows = sorted((r for r in rows if r["terms"]), key=lambda r: (r["toxic"], r["terms"], r["often"], str(r["key"])))
-    postings = np.zeros((len(terms), len(rows)))
-    for i, r in enumerate(rows):  # like examples stand together, so that block maxima are tight
-        weight = (1 + np.log(r["often"])) * idf[r["terms"]]
-        postings[r["terms"], i] = weight / np.linalg.norm(weight)
-    index = ToxicityIndex(terms, idf, [r["key"] for r in rows], np.array([r["toxic"] for r in rows], float), postings,
+    found = []
+    for r in rows:
+        if r["terms"]:
+            held, often = np.frombuffer(r["terms"], np.int64), np.frombuffer(r["often"], np.int64)
+            weight = (1 + np.log(often)) * idf[held]
+            found.append((r["toxic"], int(held[weight.argmax()]), str(r["key"]), bytes(r["terms"]), bytes(r["often"]),
+                          r["key"], held, often, weight / np.linalg.norm(weight)))
+    found.sort(key=lambda f: f[:5])  # like examples stand together, so that block maxima are tight
+    held = np.concatenate([nothing, *(f[6] for f in found)])
+    postings = Postings(held, np.repeat(np.arange(len(found)), [len(f[6]) for f in found]),
+                        np.concatenate([np.empty(0), *(f[8] for f in found)]), len(terms), len(found))
+    index = ToxicityIndex(terms, idf, [f[5] for f in found], np.array([f[0] for f in found], float), postings,
                           (sum(empty) + bad / max(1.0, bad + good)) / (len(empty) + 1))
     # how each example is voted on by the others
-    shares = [index.votes(np.array(r["terms"]), np.array(r["often"]), i)[0] for i, r in enumerate(rows)]
+    shares = [index.votes(f[6], f[7], i)[0] for i, f in enumerate(found)]
     index.calibration = _calibrate(np.r_[shares, np.full(len(empty), index.empty_rate)], np.r_[index.toxic, empty])
     return index
 

@@ -80,3 +80,17 @@ def test_toxicity(spark):
         assert abs(sorted(every)[::-1][:16] - index.nearest(terms, often)[1]).max() < 1e-12
     none = fit_toxicity_index(spark.createDataFrame([], "doc_id int, text string, toxic int"))
     assert score_toxicity(docs, none).count() == 60 + len(ODD_TEXTS)
+
+
+def test_short_and_rare_toxic_words_count(spark):
+    rng = random.Random(5)
+    bad = ["zq", "xö", *(f"w{'abcdefghij'[i]}ruk" for i in range(10))]  # stand-ins for insults, most of them in few texts
+
+    def sample(word):
+        return f"{text(rng, 'aa', 30)} {word} {word} {text(rng, 'aa', 5)}"
+
+    rows = [(i, sample(bad[i // 4 % 12] if i % 4 == 0 else "mi"), int(i % 4 == 0)) for i in range(480)]
+    index = fit_toxicity_index(spark.createDataFrame(rows, "doc_id int, text string, toxic int"))
+    docs = documents(spark, [sample(w) for w in [*bad, *["mi"] * 12]])
+    got = {r.id: r.score for r in score_toxicity(docs, index).collect()}
+    assert min(got[i] for i in range(12)) > max(got[i] for i in range(12, 24))
