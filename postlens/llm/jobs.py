@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from postlens.llm import pii, secrets
 from postlens.llm.batches import fold
+from postlens.llm.bpe import decode_ids, encode_texts
+from postlens.llm.centroid_clusters import cluster_vectors
 from postlens.llm.decontaminate import contained_items
 from postlens.llm.embedding_dedup import embedding_groups
 from postlens.llm.html_extract import extract_main_text, fit_weights
 from postlens.llm.language import fit_language_model, identify_languages
+from postlens.llm.merkle import fold_proof, proof_digest, row_digest, with_proofs
 from postlens.llm.packing import pack_documents
 from postlens.llm.simhash import simhash_groups
 from postlens.llm.spans import count_kind, joined_spans
@@ -110,3 +113,37 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces, each with its place in a sequence of at most 2048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), read_tokenizer()).withColumnRenamed("id", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text decoded from them."""
+    tokenizer = read_tokenizer()
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), tokenizer)
+    return decode_ids(encoded, tokenizer).select(
+        F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every sound embedding, with its distance and a digest of the centroid."""
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest, roots and proof of every document, and whether a tampered copy would be noticed.
+
+    In a third of the documents the copy under test has its letters A-Z in lower case.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tampered = F.when(fold("doc_id") == 0, row_digest(*map(F.col, fields), F.translate("text", upper, upper.lower())))
+    leaves = docs.select("doc_id", "lang", row_digest(*map(F.col, fields), F.col("text")).alias("leaf"),
+                         tampered.alias("tampered"))
+    found = with_proofs(leaves, "leaf", "lang", "doc_id").select(
+        "row.*", "subroot", "root", "proof",
+        fold_proof(F.coalesce("row.tampered", "row.leaf"), F.col("proof")).alias("folded_root"))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
