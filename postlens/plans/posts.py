@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from postlens.functions import parse_timestamp, standardize_text
 from postlens.operators import cleaning, kpis, quality
-from postlens.operators.keys import dense_number
 from postlens.operators.stats import fill_values
 from postlens.schema import (CATEGORY_COLUMNS, ENGAGEMENT_PARTS, EXPORT_COLUMNS, NUMERIC_COLUMNS,
                              ORDER)
@@ -112,8 +111,7 @@ def read_post_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_csv_export(spark: SparkSession, csv_path: str) -> DataFrame:
     """An export delivered as CSV files in typed columns, records numbered from 1
     without gaps over all files; line breaks inside quotes stay part of their value."""
-    numbered = dense_number(read_export_csv(spark, csv_path), ORDER, "_record")
-    return type_export(numbered.withColumn(ORDER, F.col("_record")).select(*EXPORT_COLUMNS))
+    return type_export(read_export_csv(spark, csv_path).select(*EXPORT_COLUMNS))
 
 
 def stage_post_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import random
+
+import pytest
+
 from postlens.plans import posts
 from postlens.sources.csv import read_export_csv
 from postlens.sources.export import read_export_text
@@ -22,3 +27,44 @@ def test_staged_export_equals_the_export(spark, sf001):
     staged = posts.stage_post_export(spark, sf001)
     raw = read_export_text(spark, table_path(sf001, "post_export"))
     assert staged.exceptAll(raw).isEmpty() and raw.exceptAll(staged).isEmpty()
+
+
+def _plain_records(folder, names):
+    """The records of all files, one file after the other, as the csv module reads them."""
+    for name in names:
+        with open(folder / name, newline="", encoding="utf-8") as file:
+            for row in csv.DictReader(file):
+                yield tuple(row.get(c) or None for c in ("post_id", "media_type", "likes"))
+
+
+def test_large_csv_files_are_read_by_many_tasks(spark, tmp_path):
+    # made-up records; some hold line breaks, blank lines and quotes, so parts of a file start inside quotes
+    rng = random.Random(11)
+    values = ["Photo", "", 'say "hi", twice', "two\nlines", '"\n\n"', "\n" * 30, "é" * 40, "carriage\r\nreturn", "x" * 5000]
+    heads = {"part-1.csv": ["post_id", "media_type", "likes"], "part-2.csv": ["likes", "post_id", "media_type"],
+             "part 10%.csv": ["media_type", "post_id"]}
+    for name, head in heads.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator="\r\n" if name == "part-2.csv" else "\n")
+            writer.writerow(head)
+            for i in range(3000):
+                writer.writerow([f"{name}-{i}" if c == "post_id" else rng.choice(values) for c in head])
+                if i % 500 == 0:
+                    file.write("\n")
+    (tmp_path / "part-3.csv").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 40
+        rows = read_export_csv(spark, str(tmp_path)).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.line_no for r in rows] == list(range(1, 9001))
+    assert [(r.post_id, r.media_type, r.likes) for r in rows] == list(
+        _plain_records(tmp_path, ["part 10%.csv", "part-1.csv", "part-2.csv"]))
+
+
+def test_csv_file_that_ends_inside_quotes_is_named(spark, tmp_path):
+    (tmp_path / "part-1.csv").write_text('post_id,media_type\na,"open\nb,Photo\n')  # deliberately broken
+    with pytest.raises(ValueError, match="part-1.csv"):
+        read_export_csv(spark, str(tmp_path))
