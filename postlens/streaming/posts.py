@@ -35,11 +35,13 @@ DEDUPED_SCHEMA = StructType(
     + [StructField(c, DoubleType()) for c in NUMERIC_COLUMNS])
 
 
-def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The export files under ``source_dir`` as a typed stream."""
-    raw = (spark.readStream.schema(EXPORT_TEXT_SCHEMA)
-           .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    return type_export(raw)
+def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The export files under ``source_dir`` as a typed stream; without a number of files
+    per batch, a batch takes all that have arrived."""
+    reader = spark.readStream.schema(EXPORT_TEXT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return type_export(reader.parquet(source_dir))
 
 
 def _once_writer(spark: SparkSession, sink_dir: str):
@@ -47,12 +49,13 @@ def _once_writer(spark: SparkSession, sink_dir: str):
 
     A batch is written aside, then its files move in under names made of batch and
     partition. A replayed batch gives the same rows per partition, so names that
-    exist are left alone, and streams that read the folder see no file twice.
+    exist are left alone, and streams that read the folder see no file twice. Each
+    partition is one file, whatever the session's limit of rows per file.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         aside = f"{sink_dir}/_batches/{uuid.uuid4().hex}"
-        batch.write.parquet(aside)
+        batch.write.option("maxRecordsPerFile", 0).parquet(aside)
         fs, folder = file_system(spark, aside)
         for status in fs.listStatus(folder):
             source = status.getPath()
@@ -67,7 +70,7 @@ def _once_writer(spark: SparkSession, sink_dir: str):
 
 
 def dedupe_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                  available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                  available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Start the de-duplicating stream from ``source_dir`` into the Parquet folder
     ``sink_dir``, each line exactly once.
 

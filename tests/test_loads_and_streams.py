@@ -123,6 +123,18 @@ def test_stream_keeps_first_lines_over_restarts(spark, tmp_path):
     assert files == sorted(p.name for p in (tmp_path / "sink").glob("*.parquet"))
 
 
+def test_stream_is_whole_under_a_limit_of_rows_per_file(spark, tmp_path):
+    source, sink, state = (str(tmp_path / n) for n in ("source", "sink", "state"))
+    lines = [(i, f"p{i % 9}", "2025-01-05", "1") for i in range(1, 13)]
+    _export(spark, lines).repartition(3).write.parquet(source)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    try:
+        dedupe_stream(spark, source, sink, state, files_per_batch=None).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert sorted(r.line_no for r in spark.read.parquet(sink).collect()) == list(range(1, 10))
+
+
 def test_running_totals_continue_over_restarts_and_late_lines(spark, tmp_path):
     source, sink, state = (str(tmp_path / n) for n in ("source", "sink", "state"))
     # the second sitting brings one line that is 47 hours late and one that is over a week late
