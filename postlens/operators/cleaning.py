@@ -69,15 +69,13 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str] = ("post_id",),
                       order: str = ORDER) -> DataFrame:
     """Keep the row with the smallest ``order`` per key; NULL keys form one group.
 
-    Runs as an aggregate of ``min(struct(order, ...))``, so the map side already
-    reduces a key's rows to one per task: a hot key (or the NULL key) never
-    gathers all its rows in one task. ``order`` must be unique.
+    ``order`` must be unique. A hash aggregate finds the smallest one per key from these
+    narrow columns alone, so a hot key (or the NULL key) is one row per task before any
+    shuffle. Whole rows are then matched on ``order``, which spreads them evenly and, by a
+    hash join, sorts none.
     """
-    rest = [c for c in df.columns if c not in keys and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
-    return (df.groupBy(*keys).agg(first)
-            .select(*[F.col(k) for k in keys], "_first.*")
-            .select(*df.columns))
+    firsts = df.groupBy(*keys).agg(F.min(order).alias(order)).select(order)
+    return df.join(firsts.hint("shuffle_hash"), order, "left_semi").select(*df.columns)
 
 
 def clean_posts(typed: DataFrame, fill: Mapping[str, object] | None = None) -> DataFrame:

@@ -4,24 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.schema import FACT_NULLABLE
 
 
+#: Name of the row count among the NULL counts of a table's columns.
+ROWS = "_rows"
+
+
+def null_counts(df: DataFrame, exclude: Sequence[str] = ("line_no",)) -> list[Column]:
+    """Aggregates that count the rows and each column's NULLs."""
+    return [F.count(F.lit(1)).alias(ROWS),
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns if c not in exclude]]
+
+
 def null_profile(df: DataFrame, stage: str, exclude: Sequence[str] = ("line_no",)) -> DataFrame:
     """``(stage, column_name, nulls, rows)`` for every column, from one aggregate."""
     cols = [c for c in df.columns if c not in exclude]
-    row = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    row = df.agg(*null_counts(df, exclude))
     stacked = row.select(
-        F.col("_rows"),
+        F.col(ROWS),
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                      F.col(c).cast("bigint").alias("nulls")) for c in cols]))
         .alias("e"))
     return stacked.select(F.lit(stage).alias("stage"), "e.column_name", "e.nulls",
-                          F.col("_rows").cast("bigint").alias("rows"))
+                          F.col(ROWS).cast("bigint").alias("rows"))
 
 
 def null_violations(df: DataFrame, allowed: Sequence[str] = FACT_NULLABLE) -> DataFrame:

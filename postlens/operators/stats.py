@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.session import checkpoint_root
@@ -22,9 +22,10 @@ from postlens.session import checkpoint_root
 
 def value_counts(df: DataFrame, text_cols: Sequence[str] = (),
                  number_cols: Sequence[str] = ()) -> DataFrame:
-    """``(column_name, text, number, n)``: count of each non-NULL value per column.
+    """``(column_name, text, number, n)``: count of each value per column.
 
-    Text columns fill ``text``, numeric columns fill ``number`` (as double).
+    Text columns fill ``text``, numeric columns fill ``number`` (as double). NULLs are
+    counted in a row with neither.
     """
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"),
                         F.lit(None).cast("double").alias("number")) for c in text_cols]
@@ -32,7 +33,6 @@ def value_counts(df: DataFrame, text_cols: Sequence[str] = (),
                          F.col(c).cast("double").alias("number")) for c in number_cols]
     return (df.select(F.explode(F.array(*entries)).alias("e"))
             .select("e.*")
-            .where(F.col("text").isNotNull() | F.col("number").isNotNull())
             .groupBy("column_name", "text", "number")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -105,21 +105,31 @@ def fill_values(df: DataFrame, text_cols: Sequence[str], number_cols: Sequence[s
 
     With ``exact=False`` the medians come from ``percentile_approx`` instead.
     """
+    if exact:
+        return profiled_fill_values(df, text_cols, number_cols)[0]
+    modes = profiled_fill_values(df, text_cols, [])[0] if text_cols else {}
+    return modes | approx_medians(df, number_cols, accuracy)
+
+
+def profiled_fill_values(df: DataFrame, text_cols: Sequence[str], number_cols: Sequence[str],
+                         **marks: Column) -> tuple[dict[str, object], dict[str, tuple[int, int]]]:
+    """The fill values, and per column how many rows have a value and how many are NULL,
+    all from one scan. ``marks`` are further columns to count so, not to fill."""
     result: dict[str, object] = {c: None for c in [*text_cols, *number_cols]}
-    if text_cols or (exact and number_cols):
-        # The counts are small; the first collect caches them for the second.
-        counts = value_counts(df, text_cols, number_cols if exact else ()).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            for r in modes_from_counts(counts).collect():
-                result[r["column_name"]] = r["mode"]
-            if exact:
-                result.update(medians_from_counts(counts))
-        finally:
-            counts.unpersist()
-    if not exact:
-        result.update(approx_medians(df, number_cols, accuracy))
-    return result
+    if not result and not marks:
+        return {}, {}
+    # The counts are small; the first collect caches them for the others.
+    counts = value_counts(df.withColumns(marks), [*text_cols, *marks], number_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        empty = F.col("text").isNull() & F.col("number").isNull()
+        profile = {r["column_name"]: (r["filled"], r["nulls"]) for r in counts.groupBy("column_name").agg(
+            F.sum(F.when(empty, 0).otherwise(F.col("n"))).alias("filled"),
+            F.sum(F.when(empty, F.col("n")).otherwise(0)).alias("nulls")).collect()}
+        for r in modes_from_counts(counts.where(F.col("column_name").isin(*text_cols))).collect():
+            result[r["column_name"]] = r["mode"]
+        return result | medians_from_counts(counts), profile
+    finally:
+        counts.unpersist()
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str],

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import parse_timestamp, standardize_text
 from postlens.operators import cleaning, kpis, quality
-from postlens.operators.stats import fill_values
+from postlens.operators.stats import fill_values, profiled_fill_values
 from postlens.schema import (CATEGORY_COLUMNS, ENGAGEMENT_PARTS, EXPORT_COLUMNS, NUMERIC_COLUMNS,
                              ORDER)
 from postlens.session import materialize, output_root, table_path
@@ -26,13 +26,16 @@ class PostRun:
 
     ``clean`` and ``kpi`` are checkpointed because several later steps read them.
     With ``columns``, only these (besides line, post and time) are read, filled
-    and cleaned; a question on few columns then scans few.
+    and cleaned; a question on few columns then scans few. An ``audited`` run also counts
+    what the audit and the NULL profile tell.
     """
 
-    def __init__(self, spark: SparkSession, export_path: str, columns: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, export_path: str, columns: Sequence[str] | None = None,
+                 audited: bool = False):
         self.spark = spark
         self.export_path = export_path
         self.columns = columns
+        self.audited = audited
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -45,10 +48,20 @@ class PostRun:
         return type_export(self.raw.select(ORDER, "post_id", "upload_date", *self.columns))
 
     @cached_property
-    def fill(self) -> dict[str, object]:
+    def _statistics(self) -> tuple[dict[str, object], dict[str, tuple[int, int]]]:
+        """Fill values, and the filled and NULL values per column, from one scan of all lines."""
         held = self.typed.columns
-        values = fill_values(self.typed, [c for c in CATEGORY_COLUMNS if c in held],
-                             [c for c in NUMERIC_COLUMNS if c in held])
+        marks = {}
+        if self.audited:  # columns that need no fill value are only marked as filled
+            marks = {"post_id": F.when(F.col("post_id").isNotNull(), "filled"),
+                     "upload_date": F.when(F.col("upload_date").isNotNull(), "filled"),
+                     "valid date": F.when(parse_timestamp("upload_date").isNotNull(), "filled")}
+        return profiled_fill_values(self.typed, [c for c in CATEGORY_COLUMNS if c in held],
+                                    [c for c in NUMERIC_COLUMNS if c in held], **marks)
+
+    @cached_property
+    def fill(self) -> dict[str, object]:
+        values = self._statistics[0]
         log.info("fill values: %s", values)
         return values
 
@@ -57,32 +70,40 @@ class PostRun:
         """Clean posts as a plan, for jobs that read them once."""
         return cleaning.clean_posts(self.typed, self.fill)
 
+    def save_clean(self, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store the clean posts by ``save`` and count their rows and NULLs as they are written."""
+        plan, counts = self.clean_plan, Observation("clean posts")
+        # The counts belong to the last stage, whose tasks count once even if they are run again.
+        self._saved = save(plan.observe(counts, *quality.null_counts(plan))), counts.get
+        return self._saved[0]
+
     @cached_property
+    def _saved(self) -> tuple[DataFrame, dict[str, int]]:
+        self.save_clean(materialize)
+        return self._saved
+
+    @property
+    def raw_profile(self) -> dict[str, tuple[int, int]]:
+        """Filled and NULL values per column of the typed export, and of ``valid date``."""
+        return self._statistics[1]
+
+    @property
     def clean(self) -> DataFrame:
         """Clean posts, checkpointed for jobs that read them several times."""
-        return materialize(self.clean_plan)
+        return self._saved[0]
+
+    @property
+    def clean_counts(self) -> dict[str, int]:
+        """Rows of the clean posts and NULLs per column."""
+        return self._saved[1]
 
     @cached_property
     def kpi(self) -> DataFrame:
         return materialize(kpis.add_kpis(self.clean))
 
-    @cached_property
-    def raw_profile(self) -> dict[str, int]:
-        """Rows, rows with a valid date and NULLs per column of the typed export,
-        from one aggregate pass."""
-        cols = [c for c in self.typed.columns if c != ORDER]
-        row = self.typed.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.count_if(parse_timestamp("upload_date").isNotNull()).alias("_valid"),
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).collect()[0]
-        return row.asDict()
-
-    def valid_rows(self) -> int:
-        return self.raw_profile["_valid"]
-
 
-def _run(spark: SparkSession, tables_dir: str) -> PostRun:
-    return PostRun(spark, table_path(tables_dir, "post_export"))
+def _run(spark: SparkSession, tables_dir: str, audited: bool = False) -> PostRun:
+    return PostRun(spark, table_path(tables_dir, "post_export"), audited=audited)
 
 
 def posts_with(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -170,7 +191,8 @@ def dedupe_posts_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts; also writes them with their NULL profile, audit and rejected lines."""
-    run = _run(spark, tables_dir)
+    run = _run(spark, tables_dir, audited=True)
+    clean = run.save_clean(lambda posts: _write(posts, spark, "clean_posts"))
     profile = _null_profile(run)
     audit = _audit(run)
     for row in audit.collect():
@@ -178,31 +200,30 @@ def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _write(profile, spark, "null_profile")
     _write(audit, spark, "cleaning_audit")
     _write(cleaning.rejected_lines(run.raw), spark, "rejected_lines")
-    return _write(run.clean, spark, "clean_posts")
+    return clean
 
 
 def _null_profile(run: PostRun) -> DataFrame:
-    prof = run.raw_profile
-    cols = [c for c in run.typed.columns if c != ORDER]
-    raw = run.spark.createDataFrame([("raw", c, prof[c], prof["_rows"]) for c in cols],
-                                    "stage string, column_name string, nulls bigint, rows bigint")
-    return raw.unionByName(quality.null_profile(run.clean, "clean"))
+    columns = [c for c in run.typed.columns if c != ORDER]
+    rows = [("raw", c, run.raw_profile[c][1], sum(run.raw_profile[c])) for c in columns]
+    rows += [("clean", c, run.clean_counts[c], run.clean_counts[quality.ROWS]) for c in columns]
+    return run.spark.createDataFrame(rows, "stage string, column_name string, nulls bigint, rows bigint")
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL count per column of the typed export and of the clean posts."""
-    return _null_profile(_run(spark, tables_dir))
+    return _null_profile(_run(spark, tables_dir, audited=True))
 
 
 def _audit(run: PostRun) -> DataFrame:
     return quality.cleaning_audit(
-        run.spark, run.raw_profile["_rows"], len(EXPORT_COLUMNS) - 1, run.valid_rows(),
-        run.clean.count(), run.fill, CATEGORY_COLUMNS, NUMERIC_COLUMNS)
+        run.spark, sum(run.raw_profile["valid date"]), len(EXPORT_COLUMNS) - 1, run.raw_profile["valid date"][0],
+        run.clean_counts[quality.ROWS], run.fill, CATEGORY_COLUMNS, NUMERIC_COLUMNS)
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What cleaning did: input shape, fill values, lines dropped, duplicates removed."""
-    return _audit(_run(spark, tables_dir))
+    return _audit(_run(spark, tables_dir, audited=True))
 
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -190,6 +190,32 @@ def test_csv_roundtrip_keeps_padding_quotes_and_microseconds(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_backtest_learns_from_earlier_months_only(spark):
+    import numpy as np
+    from postlens.operators import models
+    # made-up posts: the rate follows reach, and each month has its own topic
+    rng = np.random.default_rng(3)
+    rows = [(i, f"2025-0{m}", float(reach) / 100 + m, 10.0, 3.0, float(reach), 50.0, "Reel", f"topic {m}", "Explore")
+            for m in (1, 2, 3) for i, reach in enumerate(rng.integers(0, 1000, 40 * m), 1000 * m)]
+    posts = spark.createDataFrame(rows, "line_no bigint, year_month string, engagement_rate double, caption_length double, "
+                                  "hashtags_count double, reach double, impressions double, media_type string, "
+                                  "content_category string, traffic_source string")
+    found = sorted(models.backtest_by_month(posts, num_trees=5, max_depth=4).collect())
+    assert [(r.year_month, r.train_rows, r.test_rows) for r in found] == [("2025-02", 40, 80), ("2025-03", 120, 120)]
+    labels = {m: np.array([r[2] for r in rows if r[1] == f"2025-0{m}"]) for m in (1, 2, 3)}
+    for r, train, month in zip(found, [labels[1], np.concatenate([labels[1], labels[2]])], [labels[2], labels[3]]):
+        assert r.baseline_rmse == pytest.approx(np.sqrt(((month - train.mean()) ** 2).mean()))
+        assert 0 <= r.mae <= r.rmse < r.baseline_rmse
+        assert r.r2 == pytest.approx(1 - r.rmse ** 2 / month.var())
+
+
+def test_first_lines_are_found_without_sorting_rows(spark):
+    df = spark.createDataFrame([(i, None if i % 3 else "p", f"t{i}") for i in range(50)], "line_no int, post_id string, t string")
+    first = cleaning.dedupe_keep_first(df.repartition(4))
+    assert sorted(map(tuple, first.collect())) == [(0, "p", "t0"), (1, None, "t1")]
+    assert "Sort" not in first._jdf.queryExecution().executedPlan().toString().replace("SortAggregate", "Sort")
+
+
 def test_read_export_csv_orders_lines(spark, tmp_path):
     from postlens.sources.csv import read_export_csv
     from postlens.sources.export import type_export
