@@ -14,6 +14,8 @@ from postlens.session import materialize
 PROOF = "array<struct<before: string, after: string>>"
 #: Trees (groups) whose table, under 100 bytes each, is sent to every worker instead of shuffling the leaves.
 BROADCAST_TREES = 100_000
+#: Ancestors whose proofs, a few kilobytes each, are sent to every worker instead of shuffling all links.
+BROADCAST_ANCESTORS = 10_000
 
 
 def row_digest(*columns: Column) -> Column:
@@ -86,12 +88,15 @@ def _reach_root(links: list[DataFrame]) -> DataFrame:
 
     Each round joins the links with those of the ancestors reached so far, which doubles the
     distance and appends the ancestors' siblings. With each level there are fewer ancestors
-    by the fanout, so the side that is looked up shrinks fast.
+    by the fanout, so the side that is looked up shrinks fast; once it is small it is sent to
+    every worker, and an ancestor above a large part of the tree is no hot key.
     """
     distance, reached = 1, materialize(_together(links))
     while distance < len(links):
         sought = reached.select("ancestor").distinct()
-        further = reached.toDF("ancestor", "next", "more").join(sought, "ancestor", "left_semi")
+        further = materialize(reached.toDF("ancestor", "next", "more").join(sought, "ancestor", "left_semi"))
+        if further.count() <= BROADCAST_ANCESTORS:
+            further = F.broadcast(further)
         reached = materialize(reached.join(further, "ancestor", "left").select(
             "node", F.coalesce("next", "ancestor").alias("ancestor"),
             F.concat("proof", F.coalesce("more", F.array().cast(PROOF))).alias("proof")))
