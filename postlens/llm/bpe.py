@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import map_texts, slices
 
 #: Bytes of words and ids that a Python worker remembers before it starts anew.
-REMEMBERED_BYTES = 120 << 20
+REMEMBERED_BYTES = 100 << 20
 #: What one remembered word costs beside its letters and ids (keys, objects, array entries).
 WORD_BYTES = 150
 
@@ -52,7 +52,7 @@ class _Encoded(dict):
 
 
 class FragmentTokenizer:
-    """Encodes and decodes with a byte-level BPE vocabulary of the ``tokenizers`` library.
+    """Encodes with a byte-level BPE vocabulary of the ``tokenizers`` library.
 
     Merges only ever build tokens of the vocabulary. Where two neighbouring bytes stand
     side by side in no token, no merge can reach across, so a word is cut there and the
@@ -136,10 +136,6 @@ class FragmentTokenizer:
             words = _words(data)
         return b"".join(map(self._words.__getitem__, words))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids as the library gives it, special tokens included."""
-        return self._tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
-
 
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> FragmentTokenizer:
@@ -172,15 +168,18 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
-    """The rows of ``encode_texts`` with ``decoded``, the text that the library makes of the ids."""
+    """The rows of ``encode_texts`` with ``decoded``, the text that the library makes of all ids, special ones included."""
 
     def make():
-        tokenizer = _tokenizer(definition)
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
 
         def apply(batch: pa.RecordBatch):
             ids = batch.column(2)
             for at in range(0, batch.num_rows, 64):
-                texts = [tokenizer.decode(i.as_py()) for i in ids.slice(at, 64)]
+                texts = [tokenizer.decode(np.frombuffer(i.as_py(), "<u4").tolist(), skip_special_tokens=False)
+                         for i in ids.slice(at, 64)]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(at, 64).columns, pa.array(texts, pa.string())], ["id", "n_tokens", "ids", "decoded"])
         return apply

@@ -28,7 +28,6 @@ def test_ids_equal_the_librarys_on_random_strings():
         text = "".join(rng.choice(SIGNS) if rng.random() < 0.95 else rng.choice(MARKS) for _ in range(rng.randrange(30)))
         ids = own.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == library_ids(library, text), repr(text)
-        assert own.decode(ids) == library.decode(library_ids(library, text), skip_special_tokens=False)
 
 
 def test_words_are_cut_only_where_no_token_reaches_across():
