@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import SLICE_CHARS, map_texts, slices
 from postlens.llm.language import _GAPPED, sample_rows
+from postlens.session import materialize
 
 #: Lengths in bytes of the word beginnings that are terms; shorter words are terms as a whole.
 PREFIXES = range(4, 9)
@@ -19,6 +21,10 @@ PREFIXES = range(4, 9)
 BLOCK, NEIGHBOURS = 256, 16
 #: Terms in more than this share of the examples have whole rows instead of lists.
 FREQUENT = 1 / 16
+#: Texts whose neighbours are sought together.
+TEXTS_AT_ONCE = 64
+#: Cosines are compared in steps of about 1e-12; with an example's number they fit 64 bits.
+COSINE_STEPS, MOST_EXAMPLES = 1 << 40, 1 << 20
 
 #: What examples without any term weigh against the neighbours; one at a right angle weighs about 1.
 FAR_VOTES = 3.0
@@ -53,32 +59,31 @@ def _mark(terms: np.ndarray) -> np.ndarray:
 
 
 class Postings:
-    """Weights of all terms in all examples: lists for rare terms, whole rows in blocks with their maxima for others."""
+    """The lists of all terms, and frequent terms as whole rows in blocks with their maxima."""
 
-    def __init__(self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_terms: int, n_examples: int) -> None:
+    def __init__(self, starts: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_examples: int) -> None:
         self.width = -(-n_examples // BLOCK) * BLOCK
-        frequent = np.flatnonzero(np.bincount(terms, minlength=n_terms) > FREQUENT * n_examples)
-        self.row = np.full(n_terms, -1)
+        self.examples, self.weights = examples, weights
+        self._starts, self._sizes = starts[:-1].astype(np.int64), np.diff(starts)
+        frequent = np.flatnonzero(self._sizes > FREQUENT * n_examples)
+        self.row = np.full(len(self._sizes), -1)
         self.row[frequent] = np.arange(len(frequent))
         self.whole = np.zeros((len(frequent), self.width))
-        often = self.row[terms] >= 0
-        self.whole[self.row[terms[often]], examples[often]] = weights[often]
+        at = self._at(frequent)
+        self.whole[np.repeat(np.arange(len(frequent)), self._sizes[frequent]), examples[at]] = weights[at]
         self.tops = self.whole.reshape(len(frequent), self.width // BLOCK, BLOCK).max(axis=2)
-        rare = np.flatnonzero(~often)
-        rare = rare[np.argsort(terms[rare], kind="stable")]
-        self._examples, self._weights = examples[rare].astype(np.int32), weights[rare]
-        self._starts = np.r_[0, np.cumsum(np.bincount(terms[rare], minlength=n_terms))].astype(np.int64)
 
-    def rare(self, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """What the rare ones of the terms add to each example's product with the query."""
-        first, n = self._starts[terms], self._starts[terms + 1] - self._starts[terms]
-        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.bincount(self._examples[at], np.repeat(query, n) * self._weights[at], self.width)
+    def _at(self, terms: np.ndarray) -> np.ndarray:
+        """Where the lists of the terms stand, one after the other."""
+        sizes = self._sizes[terms]
+        return np.repeat(self._starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
-        """Whole rows of the terms."""
-        return np.stack([self.whole[self.row[t]] if self.row[t] >= 0 else self.rare(np.array([t]), np.ones(1))
-                         for t in terms])
+    def summed(self, text: np.ndarray, terms: np.ndarray, query: np.ndarray, n_texts: int) -> np.ndarray:
+        """Products of ``n_texts`` queries with all examples, over the lists of the terms given."""
+        at = self._at(terms)
+        cell = np.repeat(text * self.width, self._sizes[terms]) + self.examples[at]
+        products = np.repeat(query, self._sizes[terms]) * self.weights[at]
+        return np.bincount(cell, products, n_texts * self.width).reshape(n_texts, self.width)
 
 
 @dataclass
@@ -89,21 +94,34 @@ class ToxicityIndex:
     idf: np.ndarray  # times the weight for telling the labels apart
     keys: list  # of the examples
     toxic: np.ndarray
-    postings: Postings
-    empty_rate: float  # of toxic examples among those without any term
+    starts: np.ndarray  # of each term's list in the next two
+    examples: np.ndarray
+    often: np.ndarray  # how often the example has the term
+    empty_rate: float = 0.0  # of toxic examples among those without any term
     calibration: tuple[float, float] = (1.0, 0.0)  # from vote shares to chances
-    _seen: np.ndarray = field(init=False)
 
-    def __post_init__(self) -> None:
-        self._seen = np.zeros(1 << 20, bool)
-        self._seen[_mark(self.terms)] = True
+    def __getstate__(self) -> dict:
+        """Only the lists travel; each worker lays out the rest, which is far larger."""
+        return {name: value for name, value in vars(self).items() if name not in ("postings", "seen")}
+
+    @cached_property
+    def seen(self) -> np.ndarray:
+        seen = np.zeros(1 << 20, bool)
+        seen[_mark(self.terms)] = True
+        return seen
+
+    @cached_property
+    def postings(self) -> Postings:
+        weight = (1 + np.log(self.often, dtype=float)) * np.repeat(self.idf, np.diff(self.starts))
+        length = np.sqrt(np.bincount(self.examples, weight ** 2, len(self.keys)))
+        return Postings(self.starts, self.examples, weight / length[self.examples], len(self.keys))
 
     def counts(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """(terms, how often) of each text, for terms of the index."""
         data, offsets = _letters(texts)
         hits = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for at, value in _terms(data) if len(self.terms) else ():
-            maybe = np.flatnonzero(self._seen[_mark(value)])
+            maybe = np.flatnonzero(self.seen[_mark(value)])
             at, value = at[maybe], value[maybe]
             term = np.minimum(np.searchsorted(self.terms, value), len(self.terms) - 1)
             known = self.terms[term] == value
@@ -114,46 +132,58 @@ class ToxicityIndex:
         return [(pairs[a:b] - i * len(self.terms), often[a:b]) for i, (a, b) in
                 enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
 
-    def nearest(self, terms: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their exact cosines.
+    def nearest(self, found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of texts given as (terms, how often), nearest first, and their cosines.
 
-        Blocks are read in the order of the highest cosine that their maxima
-        allow, until the next one cannot improve the neighbours found.
+        Blocks are read from the most to the least promising, each only for the texts whose
+        neighbours it could still improve by its maxima. Cosines are exact to 12 digits, like
+        ones go to the first example, and 0 stands for no neighbour.
         """
+        n = len(found)
+        text = np.repeat(np.arange(n), [len(terms) for terms, _ in found])
+        terms, often = (np.concatenate(x) for x in zip(*found, strict=True))
         query = (1 + np.log(often)) * self.idf[terms]
-        query /= np.linalg.norm(query)
-        rare, row = self.postings.rare(terms, query), self.postings.row[terms]
-        query, row = query[row >= 0], row[row >= 0]
-        allowed = rare.reshape(-1, BLOCK).max(axis=1) + query @ self.postings.tops[row]
-        best, cosine = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-allowed, kind="stable"):
-            if allowed[block] <= 0 or len(best) == NEIGHBOURS and allowed[block] <= cosine[-1]:
-                break
+        query /= np.sqrt(np.bincount(text, query ** 2, n))[text]
+        lists, row = self.postings, self.postings.row[terms]
+        rare = lists.summed(text[row < 0], terms[row < 0], query[row < 0], n)
+        frequent = np.zeros((n, len(lists.whole)))
+        frequent[text[row >= 0], row[row >= 0]] = query[row >= 0]
+        allowed = rare.reshape(n, -1, BLOCK).max(axis=2) + frequent @ lists.tops + 1 / COSINE_STEPS
+        best = np.zeros((n, NEIGHBOURS), np.int64)  # cosines in steps, then the example counted from the last
+        for block in np.argsort(-allowed.max(axis=0), kind="stable"):
+            able = np.flatnonzero(allowed[:, block] * COSINE_STEPS >= best.min(axis=1) // MOST_EXAMPLES)
             part = slice(block * BLOCK, (block + 1) * BLOCK)
-            found = rare[part] + query @ self.postings.whole[row, part]
-            best = np.r_[best, block * BLOCK + np.flatnonzero(found > 0)]
-            cosine = np.r_[cosine, found[found > 0]]
-            order = np.lexsort((best, -cosine))[:NEIGHBOURS]
-            best, cosine = best[order], cosine[order]
-        return best, cosine
+            cosine = rare[able, part] + frequent[able] @ lists.whole[:, part]
+            ranked = (np.rint(cosine * COSINE_STEPS).astype(np.int64) * MOST_EXAMPLES
+                      + np.arange(MOST_EXAMPLES - 1 - part.start, MOST_EXAMPLES - 1 - part.stop, -1))
+            best[able] = np.partition(np.hstack([best[able], ranked]), -NEIGHBOURS, axis=1)[:, -NEIGHBOURS:]
+        steps, example = np.divmod(np.sort(best, axis=1)[:, ::-1], MOST_EXAMPLES)
+        return np.where(steps > 0, MOST_EXAMPLES - 1 - example, 0), steps / COSINE_STEPS
 
-    def votes(self, terms: np.ndarray, often: np.ndarray, without: int = -1) -> tuple[float, np.ndarray]:
-        """Share of toxic votes, weighted by closeness, and the examples that voted.
+    def votes(self, found: list[tuple[np.ndarray, np.ndarray]], without: np.ndarray | None = None
+              ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Share of toxic votes for each text, weighted by closeness, and the examples that voted.
 
         Texts without any term of the index get the rate of such examples; it
-        also weighs in when all neighbours are far. ``without``: an example to leave out.
+        also weighs in when all neighbours are far. ``without``: an example to leave out for each text.
         """
-        if len(terms) == 0:
-            return self.empty_rate, np.empty(0, np.int64)
-        best, cosine = self.nearest(terms, often)
-        best, cosine = best[best != without], cosine[best != without]
-        weight = 1 / (1.05 - np.minimum(cosine, 1))
-        return float((weight @ self.toxic[best] + FAR_VOTES * self.empty_rate) / (weight.sum() + FAR_VOTES)), best
-
-    def score(self, terms: np.ndarray, often: np.ndarray) -> tuple[float, np.ndarray]:
-        """The chance that a text is toxic, and the nearest examples as evidence."""
-        share, best = self.votes(terms, often)
-        return float(_chance(_log_odds(share), *self.calibration)), best
+        shares, voters = np.full(len(found), self.empty_rate), [np.empty(0, np.int64)] * len(found)
+        worded = np.array([i for i, (terms, _) in enumerate(found) if len(terms)], np.int64)
+        for at in range(0, len(worded), TEXTS_AT_ONCE):
+            some = worded[at:at + TEXTS_AT_ONCE]
+            best, cosine = self.nearest([found[i] for i in some])
+            votes = cosine > 0 if without is None else (cosine > 0) & (best != without[some, None])
+            weight = votes / (1.05 - np.minimum(cosine, 1))
+            shares[some] = (((weight * self.toxic[best]).sum(axis=1) + FAR_VOTES * self.empty_rate)
+                            / (weight.sum(axis=1) + FAR_VOTES))
+            for i, row, voted in zip(some, best, votes, strict=True):
+                voters[i] = row[voted]
+        return shares, voters
+
+    def scores(self, found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The chance that each text is toxic, and its nearest examples as evidence."""
+        shares, voters = self.votes(found)
+        return _chance(_log_odds(shares), *self.calibration), voters
 
 
 def _log_odds(share: np.ndarray | float) -> np.ndarray | float:
@@ -205,9 +235,11 @@ def fit_toxicity_index(labelled: DataFrame, key: str = "doc_id", text_col: str =
     its chi-square), so topics don't outweigh insults. Rows with a null key or label teach
     nothing; null texts count as empty.
     """
+    if max_examples > MOST_EXAMPLES // 2:
+        raise ValueError(f"an index holds at most {MOST_EXAMPLES // 2} examples")
     rows = labelled.where(F.col(key).isNotNull() & F.col(label_col).isNotNull())
-    examples = sample_rows(rows, key, max_examples).select(
-        F.col(key).alias("key"), (F.col(label_col) > 0).cast("int").alias("toxic"), F.col(text_col).alias("text"))
+    examples = materialize(sample_rows(rows, key, max_examples).select(
+        F.col(key).alias("key"), (F.col(label_col) > 0).cast("int").alias("toxic"), F.col(text_col).alias("text")))
     sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     bad, good = float(sizes.get(1, 0)), float(sizes.get(0, 0))
     counted = _term_counts(examples).toArrow()
@@ -217,7 +249,7 @@ def fit_toxicity_index(labelled: DataFrame, key: str = "doc_id", text_col: str =
     chi = (bad + good) * (t * good - c * bad) ** 2 / ((t + c) * (bad + good - t - c + 0.5) * max(1.0, bad * good))
     idf = (np.log((1 + bad + good) / (1 + t + c)) + 1) * (0.01 + np.log1p(chi))
     nothing = np.empty(0, np.int64)
-    index = ToxicityIndex(terms, idf, [], np.empty(0), Postings(nothing, nothing, np.empty(0), len(terms), 0), 0.0)
+    index = ToxicityIndex(terms, idf, [], np.empty(0), np.zeros(len(terms) + 1, np.int64), nothing, nothing)
     key_type = labelled.schema[key].dataType.simpleString()
 
     def vectors(batch: pa.RecordBatch):
@@ -225,27 +257,29 @@ def fit_toxicity_index(labelled: DataFrame, key: str = "doc_id", text_col: str =
         for a, b in slices(texts):
             found = index.counts(texts[a:b])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[a:b], batch.column(1)[a:b], pa.array([f[0].tobytes() for f in found], pa.binary()),
-                 pa.array([f[1].tobytes() for f in found], pa.binary())], ["key", "toxic", "terms", "often"])
+                [batch.column(0)[a:b], batch.column(1)[a:b],
+                 pa.array([f[0].astype(np.int32).tobytes() for f in found], pa.binary()),
+                 pa.array([f[1].astype(np.int32).tobytes() for f in found], pa.binary())], ["key", "toxic", "terms", "often"])
 
     rows = map_texts(examples, [F.col("key"), F.col("toxic"), F.col("text")],
                      f"key {key_type}, toxic int, terms binary, often binary", lambda: vectors).collect()
     empty = [r["toxic"] for r in rows if not r["terms"]]
-    found = []
-    for r in rows:
-        if r["terms"]:
-            held, often = np.frombuffer(r["terms"], np.int64), np.frombuffer(r["often"], np.int64)
-            weight = (1 + np.log(often)) * idf[held]
-            found.append((r["toxic"], int(held[weight.argmax()]), str(r["key"]), bytes(r["terms"]), bytes(r["often"]),
-                          r["key"], held, often, weight / np.linalg.norm(weight)))
-    found.sort(key=lambda f: f[:5])  # like examples stand together, so that block maxima are tight
-    held = np.concatenate([nothing, *(f[6] for f in found)])
-    postings = Postings(held, np.repeat(np.arange(len(found)), [len(f[6]) for f in found]),
-                        np.concatenate([np.empty(0), *(f[8] for f in found)]), len(terms), len(found))
-    index = ToxicityIndex(terms, idf, [f[5] for f in found], np.array([f[0] for f in found], float), postings,
+
+    def place(row) -> tuple:  # like examples stand together, so that block maxima are tight
+        held, often = np.frombuffer(row["terms"], np.int32), np.frombuffer(row["often"], np.int32)
+        return row["toxic"], int(held[((1 + np.log(often)) * idf[held]).argmax()]), str(row["key"]), row["terms"], row["often"]
+
+    rows = sorted((r for r in rows if r["terms"]), key=place)
+    found = [(np.frombuffer(r["terms"], np.int32), np.frombuffer(r["often"], np.int32)) for r in rows]
+    held, often = (np.concatenate([np.empty(0, np.int32), *x]) for x in (zip(*found, strict=True) if found else ([], [])))
+    order = np.argsort(held, kind="stable")
+    example = np.repeat(np.arange(len(found), dtype=np.min_scalar_type(len(found))), [len(f[0]) for f in found])
+    index = ToxicityIndex(terms, idf, [r["key"] for r in rows], np.array([r["toxic"] for r in rows], float),
+                          np.r_[0, np.cumsum(np.bincount(held, minlength=len(terms)))].astype(np.int32), example[order],
+                          often[order].astype(np.min_scalar_type(often.max(initial=0))),
                           (sum(empty) + bad / max(1.0, bad + good)) / (len(empty) + 1))
     # how each example is voted on by the others
-    shares = [index.votes(f[6], f[7], i)[0] for i, f in enumerate(found)]
+    shares, _ = index.votes(found, np.arange(len(found)))
     index.calibration = _calibrate(np.r_[shares, np.full(len(empty), index.empty_rate)], np.r_[index.toxic, empty])
     return index
 
@@ -261,10 +295,10 @@ def score_toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id"
     def apply(batch: pa.RecordBatch):
         texts = batch.column(1).to_pylist()
         for a, b in slices(texts):
-            found = [index.score(*f) for f in index.counts(texts[a:b])]
+            scores, voters = index.scores(index.counts(texts[a:b]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[a:b], pa.array([s for s, _ in found], pa.float64()),
-                 pa.array([[str(index.keys[i]) for i in best[:3]] for _, best in found], pa.list_(pa.string()))],
+                [batch.column(0)[a:b], pa.array(scores, pa.float64()),
+                 pa.array([[str(index.keys[i]) for i in best[:3]] for best in voters], pa.list_(pa.string()))],
                 ["id", "score", "evidence"])
 
     id_type = docs.schema[id_col].dataType.simpleString()

@@ -1,5 +1,6 @@
 """Held-out accuracy of the learned operators on invented texts, and their odd cases."""
 
+import pickle
 import random
 
 import numpy as np
@@ -73,11 +74,19 @@ def test_toxicity(spark):
     got = {r.id: r.score for r in score_toxicity(docs, index).collect()}
     assert all((got[i] >= 0.7) == (i % 2 == 1) for i in range(60))
     assert all(0 <= s < 0.3 for i, s in got.items() if i >= 60)
-    # the blocks skipped hold no nearer example
-    for terms, often in index.counts([sample(1) for _ in range(20)]):
-        query = (1 + np.log(often)) * index.idf[terms]
-        every = query @ index.postings[terms] / (query @ query) ** 0.5
-        assert abs(sorted(every)[::-1][:16] - index.nearest(terms, often)[1]).max() < 1e-12
+    # plain vectors of all examples give the same neighbours
+    def vectors(texts):
+        out = np.zeros((len(texts), len(index.terms)))
+        for row, (terms, often) in zip(out, index.counts(texts), strict=True):
+            row[terms] = (1 + np.log(often)) * index.idf[terms]
+        return out / np.linalg.norm(out, axis=1)[:, None]
+
+    held = {str(i): t for i, t, toxic in rows if i is not None and t and toxic is not None}
+    asked = [sample(i % 2) for i in range(20)]
+    every = vectors(asked) @ vectors([held[str(k)] for k in index.keys]).T
+    best, cosine = pickle.loads(pickle.dumps(index)).nearest(index.counts(asked))
+    assert abs(-np.sort(-every)[:, :16] - cosine).max() < 1e-11
+    assert abs(np.take_along_axis(every, best, axis=1) - cosine).max() < 1e-11
     none = fit_toxicity_index(spark.createDataFrame([], "doc_id int, text string, toxic int"))
     assert score_toxicity(docs, none).count() == 60 + len(ODD_TEXTS)
 
