@@ -46,6 +46,28 @@ def test_page_texts(spark):
     assert got == ["Head & tail\nOne two three\nx\ny < z\nlast", "", "", "No article here", "plain é text", "<", "", "1 < 2"]
 
 
+def test_page_texts_keep_the_whole_article():
+    long = " ".join(["alpha beta gamma"] * 8)  # pages made up for the test, some of them broken
+    buy = " ".join(["buy"] * 20)
+    cases = {
+        f"<article><p>{long}<svg/><p>after</article>": f"{long}\nafter",
+        f"<article><p>{long} <button>Save<p>after</article>": f"{long} Save\nafter",
+        f"<article><p>{long} <button><b>Save</b></button><p>after</article>": f"{long}\nafter",
+        f"<article><p data-x=don't>{long}</p><p>it's</article>": f"{long}\nit's",
+        f"<div class='elementor-widget-container'><p>{long}</div>": long,
+        f"<div class='site has-sidebar'><nav>x y</nav><p>{long}</p><div class=sidebar>buy</div></div>": long,
+        f"<div class=banner><p>{long}</div><div class=ad>buy</div>": long,
+        f"<article><p>{long}<section class='related-work'>other work</section></article>": f"{long}\nother work",
+        f"<article><p>{long} <math><mi>x</mi><annotation>tex</annotation></math></article>": f"{long} x",
+        f"<p>{long} one</p><div class=ad>{buy}</div><p>{long} two</p>": f"{long} one\n{long} two",
+        f"<div>Skip to text</div><nav>{buy}</nav><p>{long}</p>": long,
+        f"<p>{long}</p><div id=comments><p>{long} {long} {long}</div>": long,
+        "<div class=ad>" * 3000 + "x": "x",
+    }
+    for page, text in cases.items():
+        assert html_extract.main_text(page, {}) == text
+
+
 def test_configurations_place_every_item():
     rng = random.Random(6)
     histogram = {rng.randrange(1, 2049): rng.randrange(1, 60) for _ in range(700)}
