@@ -27,7 +27,7 @@ _WORDLY = _UPPER | (_ASCII >= 97) & (_ASCII <= 122) | (_ASCII >= 48) & (_ASCII <
 _KIND = np.where(_WORDLY, 1, np.where((_ASCII > 32) & (_ASCII < 127) & (_ASCII != 39), 2, 0)).astype(np.uint8)
 
 
-def _words(data: bytes) -> list[bytes]:
+def plain_words(data: bytes) -> list[bytes]:
     """Lower-case words without the signs beside them, of which far fewer are different.
 
     A letter before a non-ASCII character keeps its case, since an accent may join it.
@@ -131,9 +131,9 @@ class FragmentTokenizer:
         data = (text or "").encode("utf-8", "replace")
         if any(token in data for token in self._special):
             words = [w for i, piece in enumerate(self._any_special.split(data))
-                     for w in ([piece] if i % 2 else _words(piece))]
+                     for w in ([piece] if i % 2 else plain_words(piece))]
         else:
-            words = _words(data)
+            words = plain_words(data)
         return b"".join(map(self._words.__getitem__, words))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from functools import lru_cache
 
@@ -14,15 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postlens.llm.batches import map_texts, slices
+from postlens.llm.bpe import plain_words
 from postlens.session import materialize
 
 END_OF_TEXT = 0
 #: Words whose ids a Python worker remembers before it starts anew (about 200 bytes each).
 KNOWN_WORDS = 600_000
-# The vocabulary parts ASCII letters and digits from other ASCII signs but for the apostrophe.
-_SIGNS = rb"[!-&(-/:-@\[-`{-~]"
-_SIGN_AFTER = re.compile(rb"(?<=[a-z0-9])" + _SIGNS)
-_SIGN_BEFORE = re.compile(_SIGNS + rb"(?=[a-z0-9])")
 
 
 class _Codes(dict):
@@ -77,7 +73,7 @@ class WordTokenizer:
     def _words(self, text: bytes) -> list[bytes]:
         if any(token in text for token in self._special):
             return text.split()
-        return _SIGN_BEFORE.sub(rb"\g<0> ", _SIGN_AFTER.sub(rb" \g<0>", text.lower())).split()
+        return plain_words(text)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -167,19 +163,24 @@ def _best_pattern(price: np.ndarray, most: np.ndarray, capacity: int) -> dict[in
 
 
 def _fill(left: np.ndarray, capacity: int) -> dict[int, int]:
-    """A sequence of the longest items left that fit one after the other."""
-    pattern, room, lengths = {}, capacity, np.flatnonzero(left)
-    while room > 0:
-        i = int(np.searchsorted(lengths, room, "right")) - 1
-        if i < 0:
+    """A sequence of the longest item left and those that fill the rest of it best, long ones first."""
+    lengths = np.flatnonzero(left)[::-1].tolist()
+    first, room = lengths[0], capacity - lengths[0]
+    sums, steps = 1, []  # bit n: items of length n in all fit together
+    within = (1 << room + 1) - 1
+    for length in lengths:
+        for _ in range(min(int(left[length]) - (length == first), room // length)):
+            if sums >> room & 1 or (more := (sums | sums << length) & within) == sums:
+                break
+            steps.append((length, sums))
+            sums = more
+        if sums >> room & 1:
             break
-        length = int(lengths[i])
-        take = min(room // length, int(left[length]) - pattern.get(length, 0))
-        if take <= 0:
-            lengths = np.delete(lengths, i)
-            continue
-        pattern[length] = pattern.get(length, 0) + take
-        room -= take * length
+    pattern, filled = {first: 1}, sums.bit_length() - 1
+    for length, before in reversed(steps):
+        if not before >> filled & 1:
+            pattern[length] = pattern.get(length, 0) + 1
+            filled -= length
     return pattern
 
 
@@ -189,9 +190,10 @@ def configurations(histogram: dict[int, int], capacity: int = 2048, rounds: int
     The configuration linear program asks for the fewest patterns that cover all
     items. Multiplicative weights solve it: each round prices the lengths, a
     knapsack finds the pattern of the highest price, and covered lengths get
-    cheaper. Shares are rounded down to whole sequences; the items left over are
-    filled in longest first, pattern by pattern. Where lengths are few or large,
-    rounding can cost more than it brings, so filling alone is tried too.
+    cheaper. Shares are rounded down to whole sequences; of the items left over, the
+    longest is put with those that fill its sequence best, until none is left. Where
+    lengths are few or large, rounding can cost more than it brings, so filling alone is
+    tried too.
     """
     return min((_configure(histogram, capacity, n) for n in (rounds, 0)), key=lambda found: sum(t for t, _ in found))
 
@@ -212,7 +214,7 @@ def _configure(histogram: dict[int, int], capacity: int, rounds: int) -> list[Co
     if left[capacity]:  # full on their own
         use({capacity: 1}, int(left[capacity]))
     tokens = int((left * np.arange(capacity + 1)).sum())
-    if rounds and tokens > rounds * capacity:
+    if rounds and tokens:
         demand = np.maximum(left, 1).astype(float)
         weight = np.where(left > 0, np.arange(capacity + 1) / capacity, 0.0)  # a length's price starts as its size
         share = tokens / capacity / rounds  # sequences that a round's pattern stands for
