@@ -67,7 +67,7 @@ class LanguageModel:
         counts = gram_counts(texts)
         cosine = self.vectors(counts) @ self.centroids.T
         best = cosine.argmax(axis=1)
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts])
+        known = np.array([any(m[0].isalpha() for m in _LETTER.finditer(t or "")) for t in texts])  # no "½" or "Ⅷ"
         score = np.where(known, np.clip(cosine[np.arange(len(texts)), best], 0, 1), 0)
         return ([self.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], score,
                 np.where(known, self.lowest[best, _size(counts)], 0))

@@ -57,6 +57,18 @@ def _emails(text: str):
         at = text.find("@", done)
 
 
+def _ibans(text: str):
+    """Account numbers whose check digits hold, without words that follow them and look like more groups."""
+    found = _IBAN.search(text)
+    while found:
+        start, end = found.span()
+        while end - start >= 15 and not mod97(text[start:end].replace(" ", "")):
+            end = text.rfind(" ", start, end)
+        if end - start >= 15:
+            yield start, end
+        found = _IBAN.search(text, max(end, start + 4))
+
+
 def _digits(s: str) -> str:
     return re.sub(r"[^0-9]", "", s)
 
@@ -71,7 +83,7 @@ def find_personal_data(text: str, window: int = 60) -> list[Span]:
                   if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
         if "+" in text:
             found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
-        found += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+        found += [("iban", *span) for span in _ibans(text)]
         found += [("national_id", *m.span()) for m in _NATIONAL.finditer(text)]
     scored = []
     for kind, a, b in found:

@@ -45,6 +45,7 @@ def test_languages(spark):
     letterless = {30 + i for i, t in enumerate(ODD_TEXTS) if not any(c.isalpha() for c in t or "")}
     assert {i for i, r in got.items() if r.lang_pred == "und"} == letterless
     assert got[30 + len(ODD_TEXTS)].rejected and all(0 <= r.score <= 1 for r in got.values())
+    assert model.nearest(["½ ²", "Ⅷ", "①", "½ ka"])[0] == ["und"] * 3 + ["aa"]  # number signs are no letters
     none = fit_language_model(spark.createDataFrame([], "doc_id int, text string, lang string"))
     assert {r.lang_pred for r in identify_languages(docs, none, ["doc_id"]).collect()} == {"und"}
 
