@@ -168,6 +168,17 @@ def test_kmeans_recovers_blobs_and_labels_ascend(spark):
     assert sorted(g["posts"] for g in groups) == [30, 30, 30]
 
 
+def test_a_fit_of_few_rows_runs_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        few = spark.range(1000).withColumnRenamed("id", "line_no")
+        assert models.stable_layout(few).rdd.getNumPartitions() == models.LEAST_PARTITIONS
+        assert models.stable_layout(few, partitions=3).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_kmeans_needs_three_distinct_points(spark):
     df = spark.createDataFrame([(i, 1.0 if i % 2 else 2.0, 0.0, 0.0, 0.0, 1.0) for i in range(10)],
                                "line_no long, likes double, comments double, shares double, "
