@@ -179,6 +179,21 @@ def test_a_fit_of_few_rows_runs_few_tasks(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_kmeans_fits_cache_their_own_vectors(spark, monkeypatch):
+    cached, fit = [], models.KMeans.fit
+
+    def watched(self, dataset):
+        cached.append(dataset.storageLevel.useMemory)
+        return fit(self, dataset)
+
+    monkeypatch.setattr(models.KMeans, "fit", watched)
+    df = spark.createDataFrame([(i, float(i % 3), 0.0, 0.0, 0.0, 1.0) for i in range(12)],
+                               "line_no long, likes double, comments double, shares double, "
+                               "saves double, engagement_rate double")
+    models.kmeans_cluster(df, n_init=2)
+    assert cached == [False, False]
+
+
 def test_kmeans_needs_three_distinct_points(spark):
     df = spark.createDataFrame([(i, 1.0 if i % 2 else 2.0, 0.0, 0.0, 0.0, 1.0) for i in range(10)],
                                "line_no long, likes double, comments double, shares double, "
