@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions import guarded_divide, parse_number, parse_timestamp, standardize_text
-from postlens.operators import cleaning, features, kpis, loading, models, star
+from postlens.operators import cleaning, features, kpis, loading, models, quality, star
 from postlens.operators.conform import to_float, to_int
 from postlens.operators.keys import dense_number
 from postlens.operators.stats import fill_values
@@ -294,3 +294,19 @@ def test_posts_without_a_dimension_row(spark):
     assert {r.line_no: r.media_id for r in keyed.collect()} == {1: 5, 2: 0, 3: 6}
     keyed = star.lookup_key(posts, dim, ["media_type"], "media_id")
     assert {r.line_no: r.media_id for r in keyed.collect()} == {1: 5, 2: None, 3: 6}
+
+
+def test_unmatched_rows_counts_repeats_and_tells_null_from_empty(spark):
+    columns = "name string, rate double, seen timestamp_ntz"
+    noon, later = datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 12, 0, 0, 1)
+    rows = [("a", 1.5, noon), ("a", 1.5, noon), (None, 0.0, None), ("", None, noon)]
+
+    def surplus(other):
+        found = quality.unmatched_rows(spark.createDataFrame(rows, columns), spark.createDataFrame(other, columns))
+        return sorted(r["surplus"] for r in found.collect())
+
+    assert surplus([("", None, noon), (None, -0.0, None), *rows[:2]]) == []
+    assert surplus(rows[1:]) == [1]
+    assert surplus([*rows, rows[0]]) == [-1]
+    assert surplus([*rows[:3], (None, None, noon)]) == [-1, 1]
+    assert surplus([rows[0], ("a", 1.5, later), *rows[2:]]) == [-1, 1]
