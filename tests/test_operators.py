@@ -12,7 +12,7 @@ from postlens.functions import guarded_divide, parse_number, parse_timestamp, st
 from postlens.operators import cleaning, features, kpis, loading, models, quality, star
 from postlens.operators.conform import to_float, to_int
 from postlens.operators.keys import dense_number
-from postlens.operators.stats import fill_values
+from postlens.operators.stats import fill_values, quantile_cuts
 
 
 def test_standardize_text_matches_title_then_strip(spark):
@@ -136,6 +136,23 @@ def test_saved_model_predicts_alike_and_takes_new_categories(spark, tmp_path):
     assert all(abs(r.predicted_engagement_rate - r.engagement_rate) < 0.5 for r in first[:60])
 
 
+def test_forest_takes_each_category_column_as_one_feature(spark):
+    rows = [(i, float(i % 9), 1.0, 2.0, 3.0, "m", f"c{i % 150:03}", "t", 5.0 if i % 150 == 70 else 1.0) for i in range(6000)]
+    df = spark.createDataFrame(rows, "line_no long, caption_length double, hashtags_count double, reach double, "
+                               "impressions double, media_type string, content_category string, traffic_source string, "
+                               "engagement_rate double")
+    model = models.fit_regressor(df, num_trees=5)
+    assert model.pipeline.stages[-1].numFeatures == 7
+    assert all(abs(r.predicted_engagement_rate - r.engagement_rate) < 1e-6 for r in models.predict(model, df).collect())
+
+
+def test_quantile_cuts_hold_equal_shares_or_all_values(spark):
+    df = spark.range(1000).selectExpr("double(id) as a", "double(id % 3) as b", "double(if(id < 700, 0, id)) as c",
+                                      "double(null) as d")
+    cuts = quantile_cuts(df.repartition(7), ["a", "b", "c", "d"], 10)
+    assert cuts == {"a": [100.0 * i for i in range(10)], "b": [0.0, 1.0, 2.0], "c": [0.0, 700.0, 800.0, 900.0], "d": []}
+
+
 def test_regression_metrics_example(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 5.0)], "engagement_rate double, "
                                "predicted_engagement_rate double")
