@@ -13,6 +13,10 @@ from postlens.schema import CONTENT_ATTRIBUTES, FACT_COLUMNS, ORDER
 from postlens.session import stored
 
 
+#: A dimension with more rows is not broadcast, however small its compressed files are.
+MOST_BROADCAST_ROWS = 250_000
+
+
 @dataclass
 class Star:
     """The five tables of the star schema."""
@@ -57,9 +61,12 @@ def lookup_key(posts: DataFrame, dim: DataFrame, attrs: list[str], id_col: str,
     A post without a match gets ``missing`` (NULL when ``missing`` is None). The
     dimension holds distinct attributes, so no post row is duplicated. It is
     stored first: then Spark knows its size and broadcasts a small one instead of
-    shuffling the posts on a few values.
+    shuffling the posts on a few values. For a large one each task hashes its share of
+    the dimension, so no task holds all of it or sorts whole posts.
     """
     renamed = stored(dim).select(*[F.col(a).alias(f"_d_{a}") for a in attrs], F.col(id_col))
+    if renamed.count() > MOST_BROADCAST_ROWS:
+        renamed = renamed.hint("shuffle_hash")
     cond = None
     for a in attrs:
         term = posts[a].eqNullSafe(renamed[f"_d_{a}"])

@@ -327,3 +327,12 @@ def test_unmatched_rows_counts_repeats_and_tells_null_from_empty(spark):
     assert surplus([*rows, rows[0]]) == [-1]
     assert surplus([*rows[:3], (None, None, noon)]) == [-1, 1]
     assert surplus([rows[0], ("a", 1.5, later), *rows[2:]]) == [-1, 1]
+
+
+def test_large_dimension_is_looked_up_without_a_broadcast(spark):
+    dim = spark.range(star.MOST_BROADCAST_ROWS + 1).selectExpr("nullif(id, 0) AS size", "id + 1 AS size_id")
+    posts = spark.createDataFrame([(1, 7), (2, None), (3, -5), (4, 7)], "line_no bigint, size bigint")
+    keyed = star.lookup_key(posts, dim, ["size"], "size_id")
+    assert {r.line_no: r.size_id for r in keyed.collect()} == {1: 8, 2: 1, 3: None, 4: 8}
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
