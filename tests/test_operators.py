@@ -6,6 +6,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from postlens.functions import guarded_divide, parse_number, parse_timestamp, standardize_text
@@ -146,6 +147,21 @@ def test_forest_takes_each_category_column_as_one_feature(spark):
     assert all(abs(r.predicted_engagement_rate - r.engagement_rate) < 1e-6 for r in models.predict(model, df).collect())
 
 
+def test_forest_is_grown_in_parallel_groups_of_trees(spark, monkeypatch):
+    rows = [(i, float(i % 9), 1.0, 2.0, 3.0, "m", f"c{i % 5}", "t", float(i % 9 + i % 5)) for i in range(900)]
+    df = spark.createDataFrame(rows, "line_no long, caption_length double, hashtags_count double, reach double, "
+                               "impressions double, media_type string, content_category string, traffic_source string, "
+                               "engagement_rate double")
+    monkeypatch.setattr(models, "TREES_PER_FIT", 2)
+    model = models.fit_regressor(df, num_trees=5)
+    forests = [s for s in model.pipeline.stages if isinstance(s, RandomForestRegressionModel)]
+    assert [f.getNumTrees for f in forests] == [2, 2, 1]
+    assert len({tree.toDebugString.split("\n", 1)[1] for f in forests for tree in f.trees}) == 5
+    for r in model.transform(df).limit(20).collect():
+        trees = [tree.predict(r.bundled_features) for f in forests for tree in f.trees]
+        assert abs(r.predicted_engagement_rate - sum(trees) / 5) < 1e-9
+
+
 def test_quantile_cuts_hold_equal_shares_or_all_values(spark):
     df = spark.range(1000).selectExpr("double(id) as a", "double(id % 3) as b", "double(if(id < 700, 0, id)) as c",
                                       "double(null) as d")
